@@ -52,15 +52,18 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str] = ("game_id", "posteam"))
     return df.filter(cond)
 
 
-def _first_by_order(value: str, order: Column) -> Column:
-    """Value of the row with the least order key, NULL included."""
+def _first_by_order(value: str, order_cols: Sequence[str]) -> Column:
+    """Value of the row with the least order key, NULL included.
+
+    Rows tied on the whole order key are broken by the value itself, NULL first,
+    so the result never depends on which copy a task happens to see first.
+    """
+    order = F.struct(*[F.col(c) for c in order_cols], F.col(value).alias("_v"))
     return F.min_by(F.col(value), order)
 
 
 def team_game_measures(order_cols: Sequence[str] = fb.PLAY_ORDER) -> list[Column]:
     """The 22 measures of a team-game row, in output order."""
-    order = F.struct(*[F.col(c) for c in order_cols])
-
     def cond_mean(flag: str, value: str) -> Column:
         return F.avg(F.when(F.col(flag) == 1, F.col(value)))
 
@@ -73,9 +76,9 @@ def team_game_measures(order_cols: Sequence[str] = fb.PLAY_ORDER) -> list[Column
         F.avg("drive_yards_penalized").alias("avg_drive_yards_penalized"),
         zero_sum("epa").alias("total_epa"),
         zero_sum("penalty_yards").alias("penalty_yards_total"),
-        _first_by_order("posteam_type", order).alias("home_away_flag"),
-        _first_by_order("roof", order).alias("roof_type"),
-        _first_by_order("surface", order).alias("surface"),
+        _first_by_order("posteam_type", order_cols).alias("home_away_flag"),
+        _first_by_order("roof", order_cols).alias("roof_type"),
+        _first_by_order("surface", order_cols).alias("surface"),
         F.max("home_score").alias("final_home_score"),
         F.max("away_score").alias("final_away_score"),
         F.max("temp").alias("temp"),
