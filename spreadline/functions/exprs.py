@@ -67,3 +67,14 @@ def md5_bucket(c: str | Column, buckets: int) -> Column:
 def nan_safe_div(num: Column, den: Column) -> Column:
     """num / den, NULL when den is 0 or NULL (ANSI-safe)."""
     return F.try_divide(num, den)
+
+
+def safe_corr(a: Column, b: Column) -> Column:
+    """Pearson correlation aggregate over rows where both are non-NULL; NULL when either is constant.
+
+    Spark's ``corr`` divides by zero on a constant column, which fails under ANSI
+    mode; the co-moments here are combined with ``try_divide`` instead.
+    """
+    both = a.isNotNull() & b.isNotNull()
+    x, y = F.when(both, a.cast("double")), F.when(both, b.cast("double"))
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spreadline.functions.exprs import is_finite
+from spreadline.functions.exprs import is_finite, safe_corr
 from spreadline.functions.selection import (
     Target,
     approx_positions,
@@ -291,12 +291,11 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     for i, (a, b) in enumerate(pairs):
         mask = x[a].isNotNull() & ~F.isnan(x[a]) & x[b].isNotNull() & ~F.isnan(x[b])
         xa, xb = F.when(mask, x[a]), F.when(mask, x[b])
-        aggs += [F.count_if(mask).alias(f"n{i}"), F.corr(xa, xb).alias(f"r{i}"),
-                 F.var_pop(xa).alias(f"va{i}"), F.var_pop(xb).alias(f"vb{i}")]
+        aggs += [F.count_if(mask).alias(f"n{i}"), safe_corr(xa, xb).alias(f"r{i}")]
     wide = df.agg(*aggs)
     entries = []
     for i, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0)
+        ok = F.col(f"n{i}") >= 2
         entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                 F.when(ok & ~F.isnan(F.col(f"r{i}")), F.col(f"r{i}")).alias("r"),
                                 F.col(f"n{i}").cast("bigint").alias("n")))
@@ -315,7 +314,7 @@ def missingness_correlation(df: DataFrame) -> DataFrame:
     if not pairs:
         return df.sparkSession.createDataFrame([], "col_a string, col_b string, r double, n bigint")
     ind = {c: F.col(c).isNull().cast("double") for c in partial}
-    wide = df.agg(*[F.corr(ind[a], ind[b]).alias(f"r{i}") for i, (a, b) in enumerate(pairs)])
+    wide = df.agg(*[safe_corr(ind[a], ind[b]).alias(f"r{i}") for i, (a, b) in enumerate(pairs)])
     entries = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{i}").alias("r"))
                for i, (a, b) in enumerate(pairs)]
     return wide.select(F.inline(F.array(*entries))).select(
@@ -359,10 +358,10 @@ def spearman_correlation(df: DataFrame, cols: Sequence[str] | None = None) -> Da
     ra = _average_ranks(long, "a")
     rb = _average_ranks(long, "b")
     ranked = long.join(ra, on=["pair", "a"]).join(rb, on=["pair", "b"])
-    agg = ranked.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), F.corr("rank_a", "rank_b").alias("r"),
-                                     F.var_pop("rank_a").alias("va"), F.var_pop("rank_b").alias("vb"))
+    agg = ranked.groupBy("pair").agg(F.count(F.lit(1)).alias("n"),
+                                     safe_corr(F.col("rank_a"), F.col("rank_b")).alias("r"))
     names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string")
-    ok = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
+    ok = F.col("n") >= 2
     return (names.join(agg, on="pair", how="left").orderBy("pair")
             .select("col_a", "col_b", F.when(ok & ~F.isnan(F.col("r")), F.col("r")).cast("double").alias("r"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
