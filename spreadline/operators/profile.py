@@ -278,30 +278,25 @@ def _pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson r of every column pair on rows where both are non-NULL and not NaN.
 
-    One aggregation computes every pair; r is NULL when n < 2 or either column is
-    constant on the pair's rows.
+    Each row is exploded into one (pair, a, b) entry per pair it completes, and a
+    single grouped aggregation on the pair computes count and co-moments; partial
+    aggregation on the map side shuffles one small buffer per pair and task. r is
+    NULL when n < 2 or either column is constant on the pair's rows.
     """
     cols = list(cols) if cols is not None else numeric_columns(df, ("tinyint", "smallint", "int", "double",
                                                                     "float", "bigint"))
     pairs = _pairs(cols)
+    spark = df.sparkSession
     if not pairs:
-        return df.sparkSession.createDataFrame([], "col_a string, col_b string, r double, n bigint")
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        mask = x[a].isNotNull() & ~F.isnan(x[a]) & x[b].isNotNull() & ~F.isnan(x[b])
-        xa, xb = F.when(mask, x[a]), F.when(mask, x[b])
-        aggs += [F.count_if(mask).alias(f"n{i}"), safe_corr(xa, xb).alias(f"r{i}")]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        ok = F.col(f"n{i}") >= 2
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.when(ok & ~F.isnan(F.col(f"r{i}")), F.col(f"r{i}")).alias("r"),
-                                F.col(f"n{i}").cast("bigint").alias("n")))
-    return wide.select(F.inline(F.array(*entries))).select(
-        F.col("col_a").cast("string"), F.col("col_b").cast("string"), F.col("r").cast("double"),
-        F.col("n").cast("bigint"))
+        return spark.createDataFrame([], "col_a string, col_b string, r double, n bigint")
+    long = _pair_long(df, pairs, "double", lambda x: x.isNotNull() & ~F.isnan(x))
+    agg = long.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), safe_corr(F.col("a"), F.col("b")).alias("r"))
+    names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)],
+                                  "pair int, col_a string, col_b string")
+    ok = (F.col("n") >= 2) & ~F.isnan(F.col("r"))
+    return (names.join(F.broadcast(agg), on="pair", how="left").orderBy("pair")
+            .select("col_a", "col_b", F.when(ok, F.col("r")).cast("double").alias("r"),
+                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 
 def missingness_correlation(df: DataFrame) -> DataFrame:
