@@ -531,7 +531,7 @@ def tuned_training(spark: SparkSession, data_dir: str, reuse: bool = True) -> tu
             if marker:
                 return (spark.read.parquet(f"{root}/{name}/trials"), spark.read.parquet(f"{root}/{name}/metrics"))
     feats = features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    trials, results = tr.tune(feats)
+    trials, results = tr.tune(feats, trial_store=f"{root}/_trials")
     best = next((r for r in results if r["best"]), None)
     params = {**fb.MODEL_DEFAULTS, **({k: best[k] for k in fb.SEARCH_SPACE} if best else {})}
     run = tr.fit_and_evaluate(feats, params)
