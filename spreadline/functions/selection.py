@@ -88,24 +88,29 @@ def select_positions(
                 result[tid] = st["lo"]
         if not open_ids:
             break
-        tdf = spark.createDataFrame(
-            [(tid, state[tid]["key"], float(state[tid]["lo"]), float(state[tid]["hi"])) for tid in open_ids],
-            "tid int, key string, lo double, hi double")
+        # Targets of one key share a bracket until they diverge, so each distinct
+        # (key, lo, hi) is binned once per round.
+        ranges: dict[tuple, int] = {}
+        for tid in open_ids:
+            st = state[tid]
+            st["range"] = ranges.setdefault((st["key"], float(st["lo"]), float(st["hi"])), len(ranges))
+        tdf = spark.createDataFrame([(rid, key, lo, hi) for (key, lo, hi), rid in ranges.items()],
+                                    "rid int, key string, lo double, hi double")
         joined = data.join(F.broadcast(tdf), on="key").filter(
             (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
         b = F.least(F.floor((F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins),
                     F.lit(bins - 1)).cast("int")
-        hist = (joined.groupBy("tid", b.alias("bin"))
+        hist = (joined.groupBy("rid", b.alias("bin"))
                 .agg(F.count(F.lit(1)).alias("c"), F.min("value").alias("vmin"), F.max("value").alias("vmax"))
                 .collect())
-        per_tid: dict[int, list] = {}
+        per_range: dict[int, list] = {}
         for r in hist:
-            per_tid.setdefault(r["tid"], []).append((r["bin"], r["c"], r["vmin"], r["vmax"]))
+            per_range.setdefault(r["rid"], []).append((r["bin"], r["c"], r["vmin"], r["vmax"]))
         for tid in open_ids:
             st = state[tid]
             need = st["k"] - st["below"]
             acc = 0
-            for _, c, vmin, vmax in sorted(per_tid.get(tid, [])):
+            for _, c, vmin, vmax in sorted(per_range.get(st["range"], [])):
                 if acc + c > need:
                     st["below"] += acc
                     st["count"] = c
@@ -187,11 +192,15 @@ def with_global_position(df: DataFrame, order_cols: Sequence, out: str = "positi
     The sort is range-partitioned across tasks; each partition's rows are
     counted, partition offsets are summed on a table with one row per partition
     (bounded by the partition count, so it is broadcast), and each row's
-    position is its partition offset plus its index in the partition. The tagged
-    rows are checkpointed so both uses see the same partitioning.
+    position is its partition offset plus its index in the partition. A unique
+    row id breaks ties in the sort, so a value shared by a large share of rows
+    still spreads over many range partitions instead of landing in one task.
+    The tagged rows are checkpointed so both uses see the same positions.
     """
     ss.checkpoint_dir(df.sparkSession)
-    tagged = (df.orderBy(*order_cols)
+    tagged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .orderBy(*order_cols, F.col("_tie"))
+              .drop("_tie")
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())
               .checkpoint(eager=True))
