@@ -147,14 +147,17 @@ def approx_positions(
     key_col: str = "key",
     value_col: str = "value",
     stats: dict[str, dict] | None = None,
-    accuracy: int = 100_000,
+    accuracy: int | None = None,
 ) -> dict[int, float | None]:
     """Values whose position lies within ``tolerance``·n of each target's position.
 
     Keys large enough for ``percentile_approx`` (one bounded-memory pass) to meet
-    the tolerance use it; smaller keys are selected exactly.
+    the tolerance use it; smaller keys are selected exactly. The sketch accuracy
+    is the least that meets the tolerance, since a finer sketch costs memory and
+    merge time in every task.
     """
     stats = stats if stats is not None else key_stats(long_df, key_col, value_col)
+    accuracy = accuracy or int(math.ceil(10.0 / tolerance))
     big, small = [], []
     for t in targets:
         s = stats.get(t.key)

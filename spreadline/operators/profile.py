@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -87,10 +88,30 @@ def _long_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             .unpivot([], list(cols), "key", "value"))
 
 
-def _long_text(df: DataFrame, cols: Sequence[str], types: dict[str, str]) -> DataFrame:
-    """(key, sval) of every column, values as text, −0.0 folded into 0.0."""
-    return (df.select(*[_normalized(c, types[c]).cast("string").alias(c) for c in cols])
-            .unpivot([], list(cols), "key", "sval"))
+INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+FLOAT_TYPES = ("float", "double")
+
+
+def _typed_long(df: DataFrame, cols: Sequence[str], types: dict[str, str]) -> DataFrame:
+    """(key, ival, dval, sval) rows, one per value: integers, floats and everything else as text.
+
+    Grouping on native integers and doubles avoids formatting every number as
+    text; only the few values a report shows are formatted. −0.0 is folded into
+    0.0 and NaN groups as one value, as Spark's grouping does.
+    """
+    entries = []
+    for c in cols:
+        t = types[c]
+        x = _normalized(c, t)
+        ival = x.cast("bigint") if t in INTEGER_TYPES else F.lit(None).cast("bigint")
+        dval = x.cast("double") if t in FLOAT_TYPES else F.lit(None).cast("double")
+        sval = F.lit(None).cast("string") if t in INTEGER_TYPES + FLOAT_TYPES else x.cast("string")
+        entries.append(F.struct(F.lit(c).alias("key"), ival.alias("ival"), dval.alias("dval"), sval.alias("sval")))
+    return df.select(F.inline(F.array(*entries)))
+
+
+def _present(long: DataFrame) -> DataFrame:
+    return long.filter(F.col("ival").isNotNull() | F.col("dval").isNotNull() | F.col("sval").isNotNull())
 
 
 def profile_columns(df: DataFrame, exact: bool = True, distinct_rsd: float = 0.01,
@@ -108,15 +129,25 @@ def profile_columns(df: DataFrame, exact: bool = True, distinct_rsd: float = 0.0
     nums = [c for c in cols if types[c] in NUMERIC_TYPES]
     n_rows = df.count()
 
-    text = _long_text(df, cols, types)
-    distinct_agg = (F.count_distinct("sval") if exact else F.approx_count_distinct("sval", distinct_rsd))
-    base = (text.groupBy("key").agg(F.count_if(F.col("sval").isNull()).alias("missing"),
-                                    distinct_agg.alias("distinct")))
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    values = _present(_typed_long(df, cols, types))
+    if exact:
+        distinct = values.select("key", "ival", "dval", "sval").distinct().groupBy("key").agg(
+            F.count(F.lit(1)).alias("distinct"))
+    else:
+        distinct = values.groupBy("key").agg(
+            F.approx_count_distinct(F.xxhash64("ival", "dval", "sval"), distinct_rsd).alias("distinct"))
+    missing = spark.createDataFrame([(c, int(nulls[c])) for c in cols], "key string, missing bigint")
+    base = missing.join(distinct, on="key", how="left").withColumn(
+        "distinct", F.coalesce(F.col("distinct"), F.lit(0)))
 
     v = F.col("value")
     fin = is_finite(v)
     fv = F.when(fin, v)
-    num_long = _long_numeric(df, nums)
+    # The numeric columns feed several passes (moments, bracket statistics, histogram
+    # rounds), so their projection is cached once and released after the last pass.
+    num_wide = df.select(*nums).persist(StorageLevel.MEMORY_AND_DISK)
+    num_long = _long_numeric(num_wide, nums)
     stats = num_long.groupBy("key").agg(
         F.count_if(v == 0).alias("zeros"), F.count_if(v < 0).alias("negatives"),
         F.count_if(v.isNotNull() & ~F.isnan(v) & (F.abs(v) == F.lit(float("inf")))).alias("infinite"),
@@ -129,11 +160,16 @@ def profile_columns(df: DataFrame, exact: bool = True, distinct_rsd: float = 0.0
                 F.col("g1") * F.sqrt(m * (m - 1)) / (m - 2))
     g2 = F.when((F.col("m") > 3) & (F.col("_var") > 0),
                 ((m + 1) * F.col("g2") + 6) * (m - 1) / ((m - 2) * (m - 3)))
-    stats = stats.select("key", "zeros", "negatives", "infinite", "m", "min", "max", "mean",
-                         F.when(F.col("m") > 1, F.col("std")).alias("std"), g1.alias("skewness"),
-                         g2.alias("kurtosis"))
-
+    stat_cols = ["zeros", "negatives", "infinite", "min", "max", "mean", "std", "skewness", "kurtosis"]
+    stat_rows = stats.select("key", "zeros", "negatives", "infinite", "min", "max", "mean",
+                             F.when(F.col("m") > 1, F.col("std")).alias("std"), g1.alias("skewness"),
+                             g2.alias("kurtosis")).collect()
     qrows = _profile_quantiles(num_long.filter(fin), nums, exact, quantile_tolerance)
+    num_wide.unpersist()
+    stats = spark.createDataFrame(
+        [tuple(r[c] for c in ["key"] + stat_cols) for r in stat_rows],
+        "key string, zeros bigint, negatives bigint, infinite bigint, min double, max double, mean double, "
+        "std double, skewness double, kurtosis double")
     qdf = spark.createDataFrame(qrows, "key string, " + ", ".join(f"{n} double" for n, _ in PROFILE_QUANTILES))
     order = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "key string, _pos int")
     out = order.join(base, on="key", how="left").join(stats, on="key", how="left").join(qdf, on="key", how="left")
@@ -197,23 +233,17 @@ def value_frequencies(df: DataFrame, top: int = 10) -> DataFrame:
     """
     cols = df.columns
     types = _types(df)
-    entries = []
-    for c in cols:
-        x = _normalized(c, types[c])
-        num = x.cast("double") if types[c] in NUMERIC_TYPES else F.lit(None).cast("double")
-        txt = F.lit(None).cast("string") if types[c] in NUMERIC_TYPES else x.cast("string")
-        entries.append(F.struct(F.lit(c).alias("key"), x.cast("string").alias("value"), num.alias("num"),
-                                txt.alias("txt")))
     total = df.count()
-    long = df.select(F.inline(F.array(*entries))).filter(F.col("value").isNotNull())
-    counts = long.groupBy("key", "value", "num", "txt").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("key").orderBy(F.col("count").desc(), F.col("num").asc_nulls_last(),
-                                         F.col("txt").asc_nulls_last())
+    long = _present(_typed_long(df, cols, types))
+    counts = long.groupBy("key", "ival", "dval", "sval").agg(F.count(F.lit(1)).alias("count"))
+    w = Window.partitionBy("key").orderBy(F.col("count").desc(), F.col("ival").asc_nulls_last(),
+                                         F.col("dval").asc_nulls_last(), F.col("sval").asc_nulls_last())
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
     order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "key string, _pos int")
+    value = F.coalesce(F.col("ival").cast("string"), F.col("dval").cast("string"), F.col("sval"))
     return (ranked.join(F.broadcast(order), on="key")
             .orderBy("_pos", "rank")
-            .select(F.col("key").alias("column"), F.col("rank").cast("int"), F.col("value"),
+            .select(F.col("key").alias("column"), F.col("rank").cast("int"), value.alias("value"),
                     F.col("count").cast("bigint"), (F.col("count") / F.lit(float(total))).alias("share")))
 
 
