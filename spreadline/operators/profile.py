@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spreadline import session as ss
 from spreadline.functions.exprs import is_finite, safe_corr
 from spreadline.functions.selection import (
     Target,
@@ -367,11 +368,31 @@ def _average_ranks(long: DataFrame, value: str) -> DataFrame:
                     .alias(f"rank_{value}")))
 
 
+def _rank_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per input row with each listed column replaced by its average rank over all rows.
+
+    Every column is ranked once (a distributed sort of rows × columns) rather than
+    once per pair; rows are identified by an id fixed by a checkpoint, and the
+    ranks are pivoted back to one row per input row.
+    """
+    ss.checkpoint_dir(df.sparkSession)
+    base = df.select(*cols).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+    entries = [F.struct(F.lit(i).alias("pair"), F.col(c).cast("double").alias("a")) for i, c in enumerate(cols)]
+    long = base.select("_rid", F.inline(F.array(*entries)))
+    ranks = _average_ranks(long.select("pair", "a"), "a")
+    ranked = long.join(ranks, on=["pair", "a"])
+    wide = ranked.groupBy("_rid").pivot("pair", list(range(len(cols)))).agg(F.first("rank_a"))
+    return wide.select(*[F.col(str(i)).alias(c) for i, c in enumerate(cols)])
+
+
 def spearman_correlation(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Spearman r of every numeric column pair on rows where both are non-NULL and not NaN.
 
-    Ranks are computed per pair on that pair's complete rows, with average ranks
-    for ties, from a distributed global sort (no per-pair single-task window).
+    Ranks are average ranks over the pair's complete rows. For columns without
+    NULL or NaN those rows are all rows, so such columns are ranked once and their
+    pairs reduce to a Pearson matrix of the rank table; only pairs involving a
+    column with gaps are ranked per pair. All ranking uses distributed sorts, never
+    a single-task window.
     """
     cols = list(cols) if cols is not None else numeric_columns(df, ("tinyint", "smallint", "int", "double",
                                                                     "float", "bigint"))
@@ -379,16 +400,31 @@ def spearman_correlation(df: DataFrame, cols: Sequence[str] | None = None) -> Da
     spark = df.sparkSession
     if not pairs:
         return spark.createDataFrame([], "col_a string, col_b string, r double, n bigint")
-    long = _pair_long(df, pairs, "double", lambda x: x.isNotNull() & ~F.isnan(x))
-    ra = _average_ranks(long, "a")
-    rb = _average_ranks(long, "b")
-    ranked = long.join(ra, on=["pair", "a"]).join(rb, on=["pair", "b"])
-    agg = ranked.groupBy("pair").agg(F.count(F.lit(1)).alias("n"),
-                                     safe_corr(F.col("rank_a"), F.col("rank_b")).alias("r"))
+    gaps = df.agg(*[F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(c)
+                    for c in cols]).first()
+    full = [c for c in cols if gaps[c] == 0]
+    parts = []
+    if len(full) >= 2:
+        parts.append(correlation_matrix(_rank_table(df, full), full))
+    partial = [p for p in pairs if not (p[0] in full and p[1] in full)]
+    if partial:
+        long = _pair_long(df, partial, "double", lambda x: x.isNotNull() & ~F.isnan(x))
+        ra = _average_ranks(long, "a")
+        rb = _average_ranks(long, "b")
+        ranked = long.join(ra, on=["pair", "a"]).join(rb, on=["pair", "b"])
+        agg = ranked.groupBy("pair").agg(F.count(F.lit(1)).alias("n"),
+                                         safe_corr(F.col("rank_a"), F.col("rank_b")).alias("r"))
+        local = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(partial)],
+                                      "pair int, col_a string, col_b string")
+        ok = F.col("n") >= 2
+        parts.append(local.join(agg, on="pair", how="left").select(
+            "col_a", "col_b", F.when(ok & ~F.isnan(F.col("r")), F.col("r")).alias("r"), "n"))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
     names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string")
-    ok = F.col("n") >= 2
-    return (names.join(agg, on="pair", how="left").orderBy("pair")
-            .select("col_a", "col_b", F.when(ok & ~F.isnan(F.col("r")), F.col("r")).cast("double").alias("r"),
+    return (names.join(found, on=["col_a", "col_b"], how="left").orderBy("pair")
+            .select("col_a", "col_b", F.col("r").cast("double"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 

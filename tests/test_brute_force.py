@@ -117,3 +117,22 @@ def test_profile_alerts_follow_profile(spark):
         if p["skewness"] is not None and abs(p["skewness"]) > 20:
             expected.add((c, "skewed"))
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_spearman_job_matches_pandas(spark, scale):
+    folder = sf_dir(scale)
+    feats = jobs.features(spark, folder).toPandas()
+    got = {(r["col_a"], r["col_b"]): r for r in jobs.spearman_correlation(spark, folder).collect()}
+    numeric = [c for c, t in fb.FEATURE_COLUMNS.items() if t in ("int", "double")]
+    assert len(got) == len(numeric) * (len(numeric) - 1) // 2
+    for i, a in enumerate(numeric):
+        for b in numeric[i + 1:]:
+            both = feats[[a, b]].astype(float).dropna()
+            r = got[(a, b)]
+            assert r["n"] == len(both)
+            if len(both) >= 2 and both[a].nunique() > 1 and both[b].nunique() > 1:
+                ranks = both.rank()
+                assert r["r"] == pytest.approx(ranks[a].corr(ranks[b]), rel=1e-9, abs=1e-12)
+            else:
+                assert r["r"] is None
