@@ -128,9 +128,9 @@ def profile_columns(df: DataFrame, exact: bool = True, distinct_rsd: float = 0.0
     cols = df.columns
     types = _types(df)
     nums = [c for c in cols if types[c] in NUMERIC_TYPES]
-    n_rows = df.count()
 
-    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    nulls = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    n_rows = nulls["_rows"]
     values = _present(_typed_long(df, cols, types))
     if exact:
         distinct = values.select("key", "ival", "dval", "sval").distinct().groupBy("key").agg(
@@ -162,10 +162,11 @@ def profile_columns(df: DataFrame, exact: bool = True, distinct_rsd: float = 0.0
     g2 = F.when((F.col("m") > 3) & (F.col("_var") > 0),
                 ((m + 1) * F.col("g2") + 6) * (m - 1) / ((m - 2) * (m - 3)))
     stat_cols = ["zeros", "negatives", "infinite", "min", "max", "mean", "std", "skewness", "kurtosis"]
-    stat_rows = stats.select("key", "zeros", "negatives", "infinite", "min", "max", "mean",
+    stat_rows = stats.select("key", "zeros", "negatives", "infinite", "m", "min", "max", "mean",
                              F.when(F.col("m") > 1, F.col("std")).alias("std"), g1.alias("skewness"),
                              g2.alias("kurtosis")).collect()
-    qrows = _profile_quantiles(num_long.filter(fin), nums, exact, quantile_tolerance)
+    finite_stats = {r["key"]: {"n": r["m"], "n_nan": 0, "lo": r["min"], "hi": r["max"]} for r in stat_rows}
+    qrows = _profile_quantiles(num_long.filter(fin), nums, exact, quantile_tolerance, finite_stats)
     num_wide.unpersist()
     stats = spark.createDataFrame(
         [tuple(r[c] for c in ["key"] + stat_cols) for r in stat_rows],
@@ -183,10 +184,12 @@ def profile_columns(df: DataFrame, exact: bool = True, distinct_rsd: float = 0.0
         *[F.col(n).cast("double") for n, _ in PROFILE_QUANTILES])
 
 
-def _profile_quantiles(finite_long: DataFrame, cols: Sequence[str], exact: bool, tol: float) -> list[tuple]:
+def _profile_quantiles(finite_long: DataFrame, cols: Sequence[str], exact: bool, tol: float,
+                       stats: dict[str, dict] | None = None) -> list[tuple]:
     if not cols:
         return []
-    stats = key_stats(finite_long)
+    stats = stats if stats is not None else key_stats(finite_long)
+    stats = {k: v for k, v in stats.items() if v["n"]}
     targets, plan, tid = [], {}, 0
     for c in cols:
         mcount = stats.get(c, {"n": 0})["n"]

@@ -447,7 +447,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = {**model.meta, "copied_from": model.version, "created_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "roundtrip": True}
     path = store.save_model(spark, root, version, model.preprocess, model.predictor, meta)
-    loaded = store.load_model(spark, path)
+    loaded = store.load_model(spark, path, fresh=True)
     rows = features(spark, data_dir).filter(F.col("season_year") == fb.SCORING_SEASON)
     keep = ["season_year", "game_id", "posteam"]
     before = score_rows(model.preprocess, model.predictor, rows, keep).withColumnRenamed(PREDICTION, "score_before")

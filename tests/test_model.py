@@ -57,7 +57,8 @@ def test_save_load_scores_identically(spark, design):
     path = store.save_model(spark, root, "v1", pre, predictor, {"run_id": "r1", "created_at": "1"})
     with pytest.raises(FileExistsError):
         store.save_model(spark, root, "v1", pre, predictor, {"run_id": "r1"})
-    loaded = store.load_model(spark, path)
+    loaded = store.load_model(spark, path, fresh=True)
+    assert loaded.predictor is not predictor
     rows = jobs.features(spark, sf_dir("sf0.01")).filter("season_year = 2025")
     before = score(predictor, pre.transform(rows)).select("game_id", "posteam", PREDICTION).collect()
     after = score(loaded.predictor, loaded.preprocess.transform(rows)).select("game_id", "posteam", PREDICTION)
