@@ -142,19 +142,21 @@ def game_spreads(df: DataFrame, pred: str = "predicted_points", game_col: str =
             .withColumn("prediction_error", F.col("predicted_spread") - F.col("actual_spread").cast("double")))
 
 
-def inference_metrics(spreads: DataFrame, game_col: str = "game_id") -> DataFrame:
-    """One row: spread metrics over team rows, total metrics over complete games counted once."""
+def inference_metrics(spreads: DataFrame, game_col: str = "game_id", order_col: str = "posteam") -> DataFrame:
+    """One row: spread metrics over team rows, total metrics over complete games counted once.
+
+    Every row of a game carries the same game values, so the game-level metrics
+    read one marked row per game (a window over the game's few rows) and both
+    sets come out of a single aggregation.
+    """
     ps, ac = F.col("predicted_spread"), F.col("actual_spread")
-    row_part = spreads.agg(*_error_aggs(ac, ps))
-    games = (spreads.groupBy(game_col)
-             .agg(F.first("pred_home", ignorenulls=False).alias("pred_home"),
-                  F.first("pred_away", ignorenulls=False).alias("pred_away"),
-                  F.first("actual_total", ignorenulls=False).alias("actual_total")))
-    fin = is_finite("pred_home") & is_finite("pred_away") & is_finite("actual_total")
+    first = F.row_number().over(Window.partitionBy(game_col).orderBy(order_col)) == 1
+    marked = spreads.withColumn("_game_row", first)
+    fin = (F.col("_game_row") & is_finite("pred_home") & is_finite("pred_away") & is_finite("actual_total"))
     te = F.when(fin, F.col("pred_home") + F.col("pred_away") - F.col("actual_total").cast("double"))
-    game_part = games.agg(F.count_if(fin).alias("n_games"), F.sqrt(F.avg(te * te)).alias("total_rmse"),
-                          F.avg(F.abs(te)).alias("total_mae"))
-    return row_part.crossJoin(game_part).select(
+    out = marked.agg(*_error_aggs(ac, ps), F.count_if(fin).alias("n_games"),
+                     F.sqrt(F.avg(te * te)).alias("total_rmse"), F.avg(F.abs(te)).alias("total_mae"))
+    return out.select(
         F.col("n").cast("bigint").alias("n_rows"), "rmse", "mae", "r2",
         F.col("rmse").alias("spread_rmse"), F.col("mae").alias("spread_mae"),
         F.col("n_games").cast("bigint"), "total_rmse", "total_mae")

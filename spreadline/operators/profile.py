@@ -431,6 +431,15 @@ def spearman_correlation(df: DataFrame, cols: Sequence[str] | None = None) -> Da
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 
+def _yates_empty_cells(rows_m: DataFrame, cols_m: DataFrame, sizes: DataFrame, obs: DataFrame) -> DataFrame:
+    """Yates' contribution of the empty cells of every 2 x 2 table: at most four cells per pair."""
+    small = sizes.filter((F.col("r") == 2) & (F.col("k") == 2)).select("pair", "n")
+    grid = (rows_m.join(small, on="pair").join(cols_m, on="pair")
+            .join(obs, on=["pair", "a", "b"], how="left_anti"))
+    e = F.col("ra").cast("double") * F.col("cb") / F.col("n")
+    return grid.groupBy("pair").agg(F.sum(F.pow(F.greatest(e - 0.5, F.lit(0.0)), 2) / e).alias("yates_empty"))
+
+
 def cramers_v(df: DataFrame, cols: Sequence[str] | None = None, min_levels: int = 2,
               max_levels: int = 100) -> DataFrame:
     """Bias-corrected Cramér's V of every pair of text columns with 2..100 distinct values.
@@ -453,14 +462,23 @@ def cramers_v(df: DataFrame, cols: Sequence[str] | None = None, min_levels: int
     cols_m = obs.groupBy("pair", "b").agg(F.sum("o").alias("cb"))
     sizes = obs.groupBy("pair").agg(F.sum("o").alias("n"), F.count_distinct("a").alias("r"),
                                     F.count_distinct("b").alias("k"))
-    grid = rows_m.join(cols_m, on="pair").join(sizes, on="pair")
-    cells = grid.join(obs, on=["pair", "a", "b"], how="left").withColumn("o", F.coalesce("o", F.lit(0)))
+    cells = obs.join(rows_m, on=["pair", "a"]).join(cols_m, on=["pair", "b"]).join(sizes, on="pair")
     e = F.col("ra").cast("double") * F.col("cb") / F.col("n")
     diff = F.abs(F.col("o") - e)
-    yates = (F.col("r") == 2) & (F.col("k") == 2)
-    term = F.when(yates, F.pow(F.greatest(diff - 0.5, F.lit(0.0)), 2) / e).otherwise(diff * diff / e)
-    chi = cells.groupBy("pair").agg(F.sum(term).alias("chi2"), F.first("n").alias("n"),
-                                    F.first("r").alias("r"), F.first("k").alias("k"))
+    # Without the correction, empty cells add their expected counts, which sum to n minus
+    # those of the observed cells: chi2 = n + sum over observed cells of ((o - e)^2 / e - e).
+    plain = diff * diff / e - e
+    # With Yates' correction on a 2 x 2 table an empty cell adds max(e - 0.5, 0)^2 / e; the
+    # four cells' expected counts come from the two row and two column totals.
+    yates_obs = F.pow(F.greatest(diff - 0.5, F.lit(0.0)), 2) / e
+    sums = cells.groupBy("pair").agg(F.sum(plain).alias("plain"), F.sum(yates_obs).alias("yates_obs"),
+                                     F.first("n").alias("n"), F.first("r").alias("r"), F.first("k").alias("k"))
+    two_by_two = _yates_empty_cells(rows_m, cols_m, sizes, obs)
+    chi = (sums.join(two_by_two, on="pair", how="left")
+           .select("pair", "n", "r", "k",
+                   F.when((F.col("r") == 2) & (F.col("k") == 2),
+                          F.col("yates_obs") + F.coalesce(F.col("yates_empty"), F.lit(0.0)))
+                   .otherwise(F.col("plain") + F.col("n")).alias("chi2")))
     n, r, k = F.col("n").cast("double"), F.col("r").cast("double"), F.col("k").cast("double")
     phi2 = F.col("chi2") / n
     phi2c = F.greatest(F.lit(0.0), phi2 - (k - 1) * (r - 1) / (n - 1))

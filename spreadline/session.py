@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -75,14 +74,6 @@ def dataset_tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def local_fs_path(uri: str) -> str | None:
-    """The local path of a ``file:`` URI or plain path, else None."""
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return parsed.path if parsed.scheme else uri
-    return None
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table in a data folder."""
     return _join(data_dir, f"{name}.parquet")
@@ -137,15 +128,6 @@ def read_marker(spark: SparkSession, uri: str) -> str | None:
         stream.close()
 
 
-def remove_path(spark: SparkSession, uri: str) -> None:
-    """Recursively delete a path this library created itself in the current run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hadoop_path):
-        fs.delete(hadoop_path, True)
-
-
 def env_value(name: str) -> str | None:
     value = os.environ.get(name)
     return value or None

@@ -182,3 +182,25 @@ def test_alerts(spark):
     got = {(r["column"], r["alert"]) for r in pf.profile_alerts(prof, types, cardinality=2).collect()}
     assert ("c", "constant") in got and ("u", "unique") in got and ("m", "missing") in got
     assert ("z", "zeros") in got and ("u", "high_cardinality") not in got
+
+
+def test_cramers_v_two_by_two_with_empty_cell(spark):
+    # A 2 x 2 table with one empty cell takes the corrected statistic over all four cells.
+    rows = [("a", "u")] * 7 + [("a", "v")] * 3 + [("b", "u")] * 5
+    df = spark.createDataFrame(rows, "k string, m string")
+    pdf = df.toPandas()
+    got = pf.cramers_v(df).first()
+    assert got["n"] == 15
+    expected = _cramers_v(pdf["k"], pdf["m"])
+    if expected is None:
+        assert got["v"] is None
+    else:
+        assert got["v"] == pytest.approx(expected, rel=1e-9, abs=1e-12)
+
+
+def test_cramers_v_sparse_table(spark):
+    rows = [("a", "u"), ("a", "u"), ("b", "v"), ("c", "w"), ("c", "w"), ("a", "w"), ("b", "u")]
+    df = spark.createDataFrame(rows * 3, "k string, m string")
+    pdf = df.toPandas()
+    got = pf.cramers_v(df).first()
+    assert got["v"] == pytest.approx(_cramers_v(pdf["k"], pdf["m"]), rel=1e-9)
