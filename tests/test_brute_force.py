@@ -136,3 +136,71 @@ def test_spearman_job_matches_pandas(spark, scale):
                 assert r["r"] == pytest.approx(ranks[a].corr(ranks[b]), rel=1e-9, abs=1e-12)
             else:
                 assert r["r"] is None
+
+
+def _plays_pandas(folder):
+    return pq.read_table(f"{folder}/plays.parquet").to_pandas()
+
+
+def test_value_frequencies_on_plays(spark):
+    folder = sf_dir("sf0.001")
+    pdf = _plays_pandas(folder)
+    got = {}
+    for r in jobs.value_frequencies(spark, folder).collect():
+        got.setdefault(r["column"], []).append((r["rank"], r["count"]))
+    for c in ["posteam", "play_type", "week", "epa", "roof"]:
+        counts = sorted(pdf[c].dropna().value_counts().tolist(), reverse=True)[:10]
+        assert [n for _, n in sorted(got[c])] == counts
+        assert [k for k, _ in sorted(got[c])] == list(range(1, len(counts) + 1))
+
+
+def test_histograms_on_plays(spark):
+    folder = sf_dir("sf0.001")
+    pdf = _plays_pandas(folder)
+    rows = {}
+    for r in jobs.histograms(spark, folder).collect():
+        rows.setdefault(r["column"], []).append(r)
+    for c in ["epa", "yards_gained", "temp", "play_id"]:
+        v = pdf[c].dropna().to_numpy(dtype=float)
+        v = v[np.isfinite(v)]
+        got = sorted(rows[c], key=lambda r: r["bin"])
+        assert sum(r["count"] for r in got) == len(v) and len(got) == 50
+        assert got[0]["lower"] == v.min() and got[-1]["upper"] == pytest.approx(v.max())
+
+
+def test_pearson_and_missingness_on_features(spark):
+    folder = sf_dir("odd")
+    feats = jobs.features(spark, folder).toPandas()
+    numeric = [c for c, t in fb.FEATURE_COLUMNS.items() if t in ("int", "double")]
+    got = {(r["col_a"], r["col_b"]): r for r in jobs.correlation_matrix(spark, folder).collect()}
+    for i, a in enumerate(numeric):
+        for b in numeric[i + 1:]:
+            both = feats[[a, b]].astype(float).dropna()
+            assert got[(a, b)]["n"] == len(both)
+            if len(both) >= 2 and both[a].std() > 0 and both[b].std() > 0:
+                assert got[(a, b)]["r"] == pytest.approx(both[a].corr(both[b]), rel=1e-9, abs=1e-12)
+    miss = {(r["col_a"], r["col_b"]): r["r"] for r in jobs.missingness_correlation(spark, folder).collect()}
+    isnull = feats.isna()
+    partial = [c for c in feats.columns if 0 < isnull[c].sum() < len(feats)]
+    for (a, b), r in miss.items():
+        assert a in partial and b in partial
+        expected = np.corrcoef(isnull[a].astype(float), isnull[b].astype(float))[0, 1]
+        assert r == pytest.approx(expected, rel=1e-9, abs=1e-12)
+
+
+def test_profile_columns_on_plays(spark):
+    folder = sf_dir("sf0.001")
+    pdf = _plays_pandas(folder)
+    prof = {r["column"]: r for r in jobs.profile_columns(spark, folder).collect()}
+    for c in ["epa", "yards_gained", "temp", "wind", "play_id", "penalty_yards"]:
+        s = pdf[c].astype(float)
+        finite = s[np.isfinite(s)]
+        r = prof[c]
+        assert r["n"] == len(pdf) and r["missing"] == int(pdf[c].isna().sum())
+        assert r["distinct"] == pdf[c].dropna().nunique()
+        assert r["mean"] == pytest.approx(finite.mean(), rel=1e-9)
+        assert r["std"] == pytest.approx(finite.std(ddof=1), rel=1e-9)
+        assert r["skewness"] == pytest.approx(finite.skew(), rel=1e-6)
+        assert r["kurtosis"] == pytest.approx(finite.kurt(), rel=1e-6)
+        for name, q in ((n, q) for n, q in (("p05", 5), ("p50", 50), ("p95", 95))):
+            assert r[name] == pytest.approx(np.percentile(finite.to_numpy(), q), rel=1e-12)
