@@ -5,9 +5,9 @@ from spreadline.functions.exprs import (
     exact_flag,
     is_finite,
     md5_bucket,
-    null_if_nan,
+    safe_corr,
     safe_ratio,
     zero_sum,
 )
 
-__all__ = ["clip", "exact_flag", "is_finite", "md5_bucket", "null_if_nan", "safe_ratio", "zero_sum"]
+__all__ = ["clip", "exact_flag", "is_finite", "md5_bucket", "safe_corr", "safe_ratio", "zero_sum"]

@@ -16,12 +16,6 @@ def is_finite(c: str | Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def null_if_nan(c: str | Column) -> Column:
-    """NULL where the value is NaN, else the value (as double)."""
-    x = col_(c).cast("double")
-    return F.when(~F.isnan(x), x)
-
-
 def zero_sum(c: str | Column) -> Column:
     """Sum that is 0 (not NULL) when every value is NULL."""
     return F.coalesce(F.sum(col_(c)), F.lit(0.0))
@@ -64,11 +58,6 @@ def md5_bucket(c: str | Column, buckets: int) -> Column:
     return F.coalesce(F.pmod(value, F.lit(buckets)), F.lit(0)).cast("bigint")
 
 
-def nan_safe_div(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL (ANSI-safe)."""
-    return F.try_divide(num, den)
-
-
 def safe_corr(a: Column, b: Column) -> Column:
     """Pearson correlation aggregate over rows where both are non-NULL; NULL when either is constant.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spreadline import session as ss
 from spreadline.operators.aggregate import derive_season, season_filter, team_game_features
-from spreadline.operators.contracts import count_violations, not_null_rules, validate
+from spreadline.operators.contracts import not_null_rules, validate
 from spreadline.operators.profile import table_info
 from spreadline.presets import football as fb
 from spreadline.sources.parquet import COMPLETE_MARKER, completed_partitions, read_table
