@@ -4,9 +4,11 @@ The plays are read as a file stream and rolled up by a streaming aggregation in
 update mode: Spark's state store keeps one aggregation buffer per team-game, so
 a late play or a correction updates its key's row however late it lands, and
 the state survives restarts through the checkpoint. Each micro-batch's changed
-rows are upserted into a season-partitioned Parquet table: the affected
-seasons are rewritten with the changed keys replaced. Replaying a batch after a
-failure rewrites the same rows, so the table never double counts.
+rows are upserted into a Parquet table partitioned by season and a hash bucket
+of the game id: the affected (season, game bucket) partitions are rewritten with the changed keys replaced,
+so a batch of late plays touches only the few partitions holding their games.
+Replaying a batch after a failure rewrites the same rows, so the table never
+double counts.
 """
 
 from __future__ import annotations
@@ -20,22 +22,37 @@ from spreadline.operators.aggregate import derive_season, drop_null_keys, team_g
 from spreadline.presets import football as fb
 
 
-def _upsert(batch: DataFrame, output: str) -> None:
+GAME_BUCKETS = 64
+
+
+def game_bucket(col: str = "game_id", buckets: int = GAME_BUCKETS):
+    """Stable bucket of a game id; the output is partitioned by season and bucket."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _upsert(batch: DataFrame, output: str, buckets: int = GAME_BUCKETS) -> None:
+    """Replace the changed keys' rows, rewriting only the (season, game bucket) partitions they fall in."""
     spark = batch.sparkSession
-    changed = batch.select(*[F.col(c).cast(t).alias(c) for c, t in fb.FEATURE_COLUMNS.items()]).checkpoint()
-    seasons = [int(r[0]) for r in changed.select("season_year").distinct().collect()]
-    if not seasons:
+    changed = (batch.select(*[F.col(c).cast(t).alias(c) for c, t in fb.FEATURE_COLUMNS.items()])
+               .withColumn("game_bucket", game_bucket(buckets=buckets))
+               .checkpoint())
+    touched = [(int(r[0]), int(r[1])) for r in changed.select("season_year", "game_bucket").distinct().collect()]
+    if not touched:
         return
     keys = list(fb.FEATURE_KEYS)
     merged = changed
     if ss.path_exists(spark, output):
-        current = spark.read.parquet(output).filter(F.col("season_year").isin(seasons))
+        cond = None
+        for season, bucket in touched:
+            c = (F.col("season_year") == season) & (F.col("game_bucket") == bucket)
+            cond = c if cond is None else cond | c
+        current = spark.read.parquet(output).filter(cond)
         kept = current.join(changed.select(*keys), on=keys, how="left_anti")
-        merged = kept.select(*fb.FEATURE_COLUMNS).unionByName(changed)
-    # Cut the lineage to the table being replaced before overwriting its partitions.
+        merged = kept.select(*fb.FEATURE_COLUMNS, "game_bucket").unionByName(changed)
+    # Cut the lineage to the partitions being replaced before overwriting them.
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season_year").parquet(output))
+     .partitionBy("season_year", "game_bucket").parquet(output))
 
 
 def start_features_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
