@@ -5,8 +5,9 @@ update mode: Spark's state store keeps one aggregation buffer per team-game, so
 a late play or a correction updates its key's row however late it lands, and
 the state survives restarts through the checkpoint. Each micro-batch's changed
 rows are upserted into a Parquet table partitioned by season and a hash bucket
-of the game id: the affected (season, game bucket) partitions are rewritten with the changed keys replaced,
-so a batch of late plays touches only the few partitions holding their games.
+of the game id: the affected (season, game bucket) partitions are rewritten
+with the changed keys replaced, so a batch of late plays touches only the few
+partitions holding their games.
 Replaying a batch after a failure rewrites the same rows, so the table never
 double counts.
 """
