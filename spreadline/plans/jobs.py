@@ -56,8 +56,14 @@ def runs_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team-game features of every season, computed from the plays."""
-    return team_game_features(plays(spark, data_dir))
+    """Team-game features of every season, computed from the plays.
+
+    The roll-up is persisted: fits make several passes over it (bounds, brackets,
+    vocabularies, trees), and Spark's cache manager hands the same cached data to
+    every later job of the session that builds the same plan, so the plays are
+    aggregated once per session rather than once per pass.
+    """
+    return team_game_features(plays(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _tag(data_dir: str) -> str:

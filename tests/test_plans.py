@@ -24,6 +24,8 @@ def _formatted(df) -> str:
 
 
 def test_rollup_has_one_exchange_and_prunes_columns(spark):
+    # Other tests cache the same roll-up; the plan under test is the uncached one.
+    spark.catalog.clearCache()
     plays = jobs.plays(spark, sf_dir("sf0.01"))
     df = team_game_features(plays)
     assert _plan(df).count("Exchange hashpartitioning") == 1
