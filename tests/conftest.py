@@ -55,9 +55,7 @@ def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        if abs(value) < 1e-9:
-            return 0.0
-        return float(f"{value:.9g}")
+        return value
     if isinstance(value, decimal.Decimal):
         return float(f"{float(value):.9g}")
     if isinstance(value, (list, tuple)):
@@ -67,8 +65,27 @@ def normalize(value):
     return value
 
 
+def _coarse(v):
+    return f"{v:.6g}" if isinstance(v, float) else str(v)
+
+
 def sort_key(row):
-    return tuple((v is None, str(type(v)), str(v)) for v in row)
+    return tuple((v is None, str(type(v)), _coarse(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_match(got: list[tuple], expected: list[tuple]) -> None:
+    """Same rows, floats equal to 1e-9 (summation order may differ between engines)."""
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert _close(g, e), (g, e)
 
 
 def rows_of(df) -> list[tuple]:

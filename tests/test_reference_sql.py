@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_for, rows_of, sf_dir, sql_rows
+from conftest import assert_rows_match, duck_for, rows_of, sf_dir, sql_rows
 from spreadline.plans import jobs
 from spreadline.plans import reference_sql as ref
 
@@ -47,5 +47,4 @@ def test_job_matches_reference_sql(spark, scale, name, job, sql):
     folder = sf_dir(scale)
     expected = sql_rows(duck_for(folder), sql)
     got = rows_of(job(spark, folder))
-    assert len(got) == len(expected)
-    assert got == expected
+    assert_rows_match(got, expected)

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from conftest import rows_of, sf_dir
+from conftest import assert_rows_match, rows_of, sf_dir
 from spreadline.operators.aggregate import team_game_features
 from spreadline.operators.requests import parse_requests, request_features
 from spreadline.streaming.features_stream import run_features_stream
@@ -82,7 +82,7 @@ def test_feature_stream_equals_batch_across_restart(spark):
     run_features_stream(spark, incoming, out, ckpt, glob="plays_*.parquet", files_per_trigger=1)
     got = spark.read.parquet(out).select(*team_game_features(spark.read.parquet(source)).columns)
     expected = team_game_features(spark.read.parquet(source))
-    assert rows_of(got) == rows_of(expected)
+    assert_rows_match(rows_of(got), rows_of(expected))
 
 
 def test_request_stream_equals_batch(spark):
@@ -107,6 +107,6 @@ def test_request_stream_equals_batch(spark):
     got = run_request_stream(spark, incoming, os.path.join(work, "answers"), os.path.join(work, "quarantine"),
                              os.path.join(work, "ckpt"), answer, glob="requests_*.parquet", files_per_trigger=1)
     expected, rejected = answer(spark.read.parquet(requests))
-    assert rows_of(got) == rows_of(expected)
+    assert_rows_match(rows_of(got), rows_of(expected))
     quarantined = spark.read.parquet(os.path.join(work, "quarantine")).drop("batch")
-    assert rows_of(quarantined) == rows_of(rejected)
+    assert_rows_match(rows_of(quarantined), rows_of(rejected))
