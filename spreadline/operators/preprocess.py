@@ -255,8 +255,11 @@ class MeanImputer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         return MeanImputerModel(state=json.dumps(means))
 
 
+CATEGORY_COLUMNS = (("team", "posteam"), ("roof_type", "roof_type"))
+
+
 def unseen_categories(train: DataFrame, test: DataFrame,
-                      columns: Sequence[tuple[str, str]] = (("team", "posteam"), ("roof_type", "roof_type"))) -> DataFrame:
+                      columns: Sequence[tuple[str, str]] = CATEGORY_COLUMNS) -> DataFrame:
     """Distinct non-NULL test values absent from train, with the number of test rows holding each.
 
     An anti-join on the value: both sides are distinct values, so the shuffle is

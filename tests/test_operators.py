@@ -151,7 +151,8 @@ def test_encoders_unseen_values(spark):
 
 
 def test_numeric_features_and_alignment(spark):
-    df = spark.createDataFrame([(1, 2.0, "a", 5), (3, None, "b", 6)], "num1 bigint, num2 double, team string, target bigint")
+    df = spark.createDataFrame([(1, 2.0, "a", 5), (3, None, "b", 6)],
+                               "num1 bigint, num2 double, team string, target bigint")
     assert fr.numeric_feature_columns(df, "target") == ["num1", "num2"]
     aligned = fr.align_features(df, ["num2", "absent", "num1"]).collect()
     assert [tuple(r) for r in aligned] == [(2.0, 0.0, 1.0), (0.0, 0.0, 3.0)]

@@ -89,7 +89,8 @@ def test_ingest_lands_once_and_skips_on_rerun(spark):
     def fetch(s, url):
         return s.read.parquet(source)
 
-    first = {(r["season"], r["url"]): r["status"] for r in feat.ingest_seasons(spark, m, landing, fetch).report.collect()}
+    report = feat.ingest_seasons(spark, m, landing, fetch).report
+    first = {(r["season"], r["url"]): r["status"] for r in report.collect()}
     assert first[("2019", "https://example.test/a.parquet")] == "landed"
     assert first[("2019", "https://example.test/mirror.parquet")] == "skipped"
     assert spark.read.parquet(os.path.join(landing, "2019_pbp_data.parquet")).count() == 2
