@@ -23,7 +23,7 @@ from spreadline.operators.aggregate import derive_season, drop_null_keys, team_g
 from spreadline.presets import football as fb
 
 
-GAME_BUCKETS = 64
+GAME_BUCKETS = 8
 
 
 def game_bucket(col: str = "game_id", buckets: int = GAME_BUCKETS):
