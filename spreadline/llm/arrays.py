@@ -85,18 +85,20 @@ BLANK_SEPARATED = WordPattern(~_bytes_in((0x09, 0x0D), (0x20, 0x20)))
 ALPHANUMERIC = WordPattern(_bytes_in((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)))
 
 
-def word_slices(column: pa.Array, pattern: WordPattern) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Hash the words of a string column.
+def word_spans(column: pa.Array, pattern: WordPattern) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The words of a string column.
 
-    Yields (first row, end row, hashes, pointers): the words of row first + i
-    are hashes[pointers[i]:pointers[i + 1]]. A null text has no words.
+    Yields (first row, end row, bytes, bounds, starts, ends, pointers) by
+    slices: row first + i has the bytes between bounds i and i + 1, and the
+    words from pointers[i] to pointers[i + 1]; word k is bytes[starts[k]:ends[k]].
+    A null text has no words.
     """
     column = column.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1 + column.offset)[column.offset:]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     for first, end in slices(np.diff(offsets)):
         bounds = offsets[first:end + 1] - offsets[first]
-        codes = pattern.lower[data[offsets[first]:offsets[end]]]
+        codes = data[offsets[first]:offsets[end]]
         inside = pattern.is_word[codes]
         before = np.zeros(len(codes) + 1, bool)
         before[1:] = inside
@@ -106,7 +108,13 @@ def word_slices(column: pa.Array, pattern: WordPattern) -> Iterator[tuple[int, i
         after[bounds] = False
         starts = np.flatnonzero(inside & ~before[:-1])
         ends = np.flatnonzero(inside & ~after[1:]) + 1
-        yield first, end, hash_ranges(codes, starts, ends), np.searchsorted(starts, bounds)
+        yield first, end, codes, bounds, starts, ends, np.searchsorted(starts, bounds)
+
+
+def word_slices(column: pa.Array, pattern: WordPattern) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Hashes of the words as (first row, end row, hashes, pointers), A-Z as a-z."""
+    for first, end, codes, _, starts, ends, at in word_spans(column, pattern):
+        yield first, end, hash_ranges(pattern.lower[codes], starts, ends), at
 
 
 def row_numbers(pointers: np.ndarray) -> np.ndarray:

@@ -11,18 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadline.llm.salting import salted_join
 from spreadline.session import checkpoint_dir
 
 
 def _hand_over_larger(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return salted_join(both, low, ["a"], F.col("b")).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _join_smaller(links: DataFrame) -> DataFrame:
     low = links.groupBy("a").agg(F.min("b").alias("low"))
-    moved = links.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    moved = salted_join(links, low, ["a"], F.col("b")).where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.unionByName(low.select("a", F.col("low").alias("b")))
 
 

@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadline.llm import decontaminate, shingle_join, token_counts, token_store, vectors
+from spreadline.llm import decontaminate, line_dedup, quality, sentence_pieces, sharding, shingle_join, token_counts, token_store, toxicity, vectors
 from spreadline.session import table_path
 
 
@@ -46,3 +46,28 @@ def token_counts_per_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every text of ``documents`` that lie in passages of ``benchmark``."""
     return decontaminate.benchmark_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every text of ``documents``, learned from ``labels``."""
+    return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every text of ``documents``, learned from ``labels``."""
+    return quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every text of ``documents``, with at most 16 MB of text in each."""
+    return sharding.assign_shards(read_table(spark, data_dir, "documents"), limit=16 << 20).drop("text")
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``documents`` without lines that an earlier line equals but for one edit."""
+    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"), threshold=1)
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every text of ``documents``, and whether they decode to it."""
+    return sentence_pieces.encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model").read_bytes())

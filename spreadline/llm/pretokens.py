@@ -82,7 +82,37 @@ class WordTable:
         return values
 
 
-def word_batches(texts: pa.Array) -> Iterator[tuple[int, int, str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+class WordIds:
+    """Token ids of the words met last, each distinct word being encoded once."""
+
+    #: Ids held before all words are forgotten and learned anew.
+    LIMIT = 1 << 24
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode, self.table = encode, WordTable()
+        self.known, self.filled = np.zeros(1 << 20, np.uint32), 0
+
+    def _learn(self, words: list[str]) -> np.ndarray:
+        ids, sizes = self.encode(words)
+        if self.filled + len(ids) > len(self.known):
+            self.known = np.concatenate([self.known, np.zeros(max(len(self.known), len(ids)), np.uint32)])
+        self.known[self.filled:self.filled + len(ids)] = ids
+        starts = self.filled + np.cumsum(sizes) - sizes
+        self.filled += len(ids)
+        return starts << 32 | sizes
+
+    def get(self, joined: str, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's ids start and end there."""
+        if self.filled > self.LIMIT:
+            self.table.clear()
+            self.filled = 0
+        where = self.table.get(hashes, lambda new: self._learn([joined[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())]))
+        start, size = where >> 32, where & 0xFFFFFFFF
+        at = np.concatenate([[0], np.cumsum(size)])
+        return self.known[np.repeat(start - at[:-1], size) + np.arange(at[-1])], at
+
+
+def word_batches(texts: pa.Array, cut: Callable = cut) -> Iterator[tuple[int, int, str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of a string column as (first row, end row, joined text, starts, ends, hashes, pointers).
 
     Word k of the slice is joined[starts[k]:ends[k]]; those of row first + i

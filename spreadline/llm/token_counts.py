@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +80,12 @@ class MergeRules:
         return counts
 
 
+@lru_cache(maxsize=1)
+def _rules(tokenizer_json: str) -> tuple[MergeRules, WordTable]:
+    """Shared by all tasks of a Python worker, so that words stay counted."""
+    return MergeRules(tokenizer_json), WordTable()
+
+
 def count_tokens(documents: DataFrame, tokenizer_json: str, limit: int = 512, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Count the tokens of every text as the tokenizers library does.
 
@@ -88,7 +96,7 @@ def count_tokens(documents: DataFrame, tokenizer_json: str, limit: int = 512, id
     Repeated rows stay; other columns are ignored.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rules, table = MergeRules(tokenizer_json), WordTable()
+        rules, table = _rules(tokenizer_json)
         special = regex.compile("|".join(map(regex.escape, sorted(rules.specials, key=len, reverse=True))) or r"(?!)")
         for batch in batches:
             texts = batch.column("text").fill_null("")
@@ -115,6 +123,4 @@ def count_tokens(documents: DataFrame, tokenizer_json: str, limit: int = 512, id
 
 
 def _any_inside(texts: pa.Array, strings: list[str]) -> bool:
-    import pyarrow.compute as pc
-
     return any(pc.any(pc.match_substring(texts, s)).as_py() for s in strings)

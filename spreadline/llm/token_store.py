@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spreadline.llm.pretokens import WordTable, word_batches
+from spreadline.llm.pretokens import WordIds, word_batches
 from spreadline.session import workspace_path
 
 BLOCK_IDS = 1 << 16
 #: A chunk ends with the text that brings it to so many ids.
 CHUNK_IDS = 1 << 19
-#: Ids of known words that a task holds before it starts anew.
-HELD_IDS = 1 << 24
 END_ID = 0
 
 _CHUNK = "shard long, chunk long, skipped long, n_ids long, ids array<long>, sizes array<long>, planes array<binary>"
@@ -55,41 +54,47 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.table = WordTable()
-        self.known, self.filled = np.zeros(1 << 20, np.uint32), 0
-
-    def _encode_words(self, words: list[str]) -> np.ndarray:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in found], np.int64)
-        ids = np.fromiter((i for x in found for i in x), np.uint32, sizes.sum())
-        if self.filled + len(ids) > len(self.known):
-            self.known = np.concatenate([self.known, np.zeros(max(len(self.known), len(ids)), np.uint32)])
-        self.known[self.filled:self.filled + len(ids)] = ids
-        starts = self.filled + np.cumsum(sizes) - sizes
-        self.filled += len(ids)
-        return starts << 32 | sizes
+        self.break_id, = self._ids("\n")
+        self.words = WordIds(self._encode_words)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Lines of one text each: a line break always is a token of its own next to other characters than blanks.
+        alone = [k for k, w in enumerate(words) if w.isspace() or "\n" in w]
+        ids = np.array(self._ids("\n".join(["x", *("x" if w.isspace() else w for w in words), "x"])), np.uint32)
+        breaks = np.flatnonzero(ids == self.break_id)
+        starts, sizes = breaks[:-1] + 1, np.diff(breaks) - 1
+        if alone:
+            own = dict(zip(alone, (e.ids for e in self.tokenizer.encode_batch_fast([words[k] for k in alone], add_special_tokens=False))))
+            parts = [own[k] if k in own else ids[a:a + n] for k, (a, n) in enumerate(zip(starts, sizes))]
+            return np.concatenate(parts).astype(np.uint32), np.array([len(p) for p in parts], np.int64)
+        ids = np.delete(ids, breaks)
+        return ids[len(self._ids("x")):len(ids) - len(self._ids("x"))], sizes
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Slices of texts as (first row, end row, ids, ids per text), each text closed by the end id."""
         for first, end, joined, starts, ends, hashes, at in word_batches(texts):
-            if self.filled > HELD_IDS:
-                self.table.clear()
-                self.filled = 0
             if any(s in joined for s in self.specials):
                 own = [[*e.ids, END_ID] for e in self.tokenizer.encode_batch_fast(texts.slice(first, end - first).fill_null("").to_pylist(), add_special_tokens=False)]
                 yield first, end, np.array([i for x in own for i in x], np.uint32), np.array([len(x) for x in own], np.int64)
                 continue
-            where = self.table.get(hashes, lambda new: self._encode_words([joined[a:b] for a, b in zip(starts[new], ends[new])]))
-            start, size = where >> 32, where & 0xFFFFFFFF
-            done = np.concatenate([[0], np.cumsum(size)])
+            found, done = self.words.get(joined, starts, ends, hashes)
             sizes = done[at[1:]] - done[at[:-1]] + 1
             ids = np.full(sizes.sum(), END_ID, np.uint32)
             inside = np.ones(len(ids), bool)
             inside[np.cumsum(sizes) - 1] = False
-            ids[inside] = self.known[np.repeat(start - done[:-1], size) + np.arange(done[-1])]
+            ids[inside] = found
             yield first, end, ids, sizes
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that words stay known."""
+    return Encoder(tokenizer_json)
+
+
 def write_token_ids(documents: DataFrame, tokenizer_json: str, path: str, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every text and write a new store at ``path``, in ascending id order.
 
@@ -98,7 +103,7 @@ def write_token_ids(documents: DataFrame, tokenizer_json: str, path: str, id_col
     again by Spark. Other columns are ignored.
     """
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, number, skipped = Encoder(tokenizer_json), None, 0, 0
+        encoder, shard, number, skipped = _encoder(tokenizer_json), None, 0, 0
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def closed() -> pa.RecordBatch:
