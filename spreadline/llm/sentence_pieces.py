@@ -19,8 +19,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from spreadline.llm.arrays import slices
 from spreadline.llm.pretokens import WordIds, word_batches
@@ -202,15 +204,14 @@ def encode_pieces(documents: DataFrame, model: bytes, text_column: str = "text",
         pieces, words = _model(model)
         for batch in batches:
             texts = batch.column(text_column).fill_null("")
-            for first, end in slices(np.diff(texts.offsets if hasattr(texts, "offsets") else np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1 + texts.offset)[texts.offset:])):
+            for first, end in slices(np.asarray(pc.binary_length(texts))):
                 own = [MARK + t.replace(" ", MARK) if t else "" for t in texts.slice(first, end - first).to_pylist()]
                 for a, b, joined, starts, ends, hashes, at in word_batches(pa.array(own, pa.string()), pieces.cut):
                     ids, done = words.get(joined, starts, ends, hashes)
                     row = pa.ListArray.from_arrays(pa.array(done[at].astype(np.int32)), pa.array(ids.astype(np.int32)))
                     yield pa.RecordBatch.from_arrays([*batch.slice(first + a, b - a).columns, row], [*batch.schema.names, pieces_column])
 
-    schema = documents.schema.add(pieces_column, "array<int>")
-    return documents.mapInArrow(encoded, schema)
+    return documents.mapInArrow(encoded, StructType([*documents.schema, StructField(pieces_column, ArrayType(IntegerType()))]))
 
 
 def decode_pieces(documents: DataFrame, model: bytes, pieces_column: str = "piece_ids", text_column: str = "decoded") -> DataFrame:
@@ -227,7 +228,7 @@ def decode_pieces(documents: DataFrame, model: bytes, pieces_column: str = "piec
                 texts = pieces.decode(column.slice(first, end - first).flatten().to_numpy(), at)
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, pa.array(texts, pa.string())], [*batch.schema.names, text_column])
 
-    return documents.mapInArrow(decoded, documents.schema.add(text_column, "string"))
+    return documents.mapInArrow(decoded, StructType([*documents.schema, StructField(text_column, StringType())]))
 
 
 def encode_and_decode(documents: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
