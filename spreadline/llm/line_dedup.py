@@ -47,9 +47,38 @@ def _segment_keys(line: Column, threshold: int) -> Column:
     return F.array(*found)
 
 
+def _common_start(a: Column, b: Column) -> Column:
+    """Characters that two texts have in common from the start, found by halving steps."""
+    steps = F.transform(F.sequence(F.lit(30), F.lit(0), F.lit(-1)), lambda k: F.pow(F.lit(2), k).cast("int"))
+    shorter = F.least(F.char_length(a), F.char_length(b))
+
+    def further(done: Column, step: Column) -> Column:
+        return F.when((step <= shorter - done) & (F.substring(a, done + 1, step) == F.substring(b, done + 1, step)), done + step).otherwise(done)
+
+    return F.aggregate(steps, F.lit(0), further)
+
+
 def within_edits(longer: Column, shorter: Column, threshold: int) -> Column:
     """Whether the edit distance of two texts is at most ``threshold`` (30 at most).
 
+    What both have in common at the start and the end is left out first. If
+    more than a character is left, both its ends differ, so it takes two edits.
+    """
+    def rest(pair: Column) -> Column:
+        start = _common_start(pair["a"], pair["b"])
+        return F.struct(*(F.reverse(F.substring(pair[x], start + 1, F.char_length(pair[x]))).alias(x) for x in "ab"))
+
+    def judged(pair: Column) -> Column:
+        near = _band_within(pair["a"], pair["b"], threshold)
+        return near if threshold > 1 else F.when(F.char_length(pair["a"]) > 1, False).otherwise(near)
+
+    pairs = F.array(F.struct(longer.alias("a"), shorter.alias("b")))
+    return F.exists(F.transform(F.transform(pairs, rest), rest), judged)
+
+
+def _band_within(longer: Column, shorter: Column, threshold: int) -> Column:
+    """Whether the edit distance is at most ``threshold``, by bit vectors.
+
     The table of distances is walked column by column within a diagonal band.
     Bit k of a column's vectors stands for the cell k - threshold rows below
     the diagonal: ``up`` and ``down`` say where the distance grows or shrinks
