@@ -27,6 +27,9 @@ from pyspark.sql.window import Window
 from spreadline import session as ss
 
 
+INFINITE = float("inf")
+
+
 @dataclass
 class Target:
     tid: int
@@ -35,16 +38,18 @@ class Target:
 
 
 def key_stats(long_df: DataFrame, key_col: str = "key", value_col: str = "value") -> dict[str, dict]:
-    """Per key: non-NULL count, NaN count, least and greatest non-NaN value."""
+    """Per key: counts of non-NULL, NaN and infinite values, least and greatest finite value."""
     v = F.col(value_col)
     rows = (long_df.filter(v.isNotNull())
             .groupBy(key_col)
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count_if(F.isnan(v)).alias("n_nan"),
-                 F.min(F.when(~F.isnan(v), v)).alias("lo"),
-                 F.max(F.when(~F.isnan(v), v)).alias("hi"))
+                 F.count_if(v == -INFINITE).alias("n_low"),
+                 F.count_if(v == INFINITE).alias("n_high"),
+                 F.min(F.when(F.abs(v) < INFINITE, v)).alias("lo"),
+                 F.max(F.when(F.abs(v) < INFINITE, v)).alias("hi"))
             .collect())
-    return {r[key_col]: {"n": r["n"], "n_nan": r["n_nan"], "lo": r["lo"], "hi": r["hi"]} for r in rows}
+    return {r[key_col]: {k: r[k] for k in ("n", "n_nan", "n_low", "n_high", "lo", "hi")} for r in rows}
 
 
 def select_positions(
@@ -55,7 +60,6 @@ def select_positions(
     stats: dict[str, dict] | None = None,
     bins: int = 1024,
     final_rows: int = 100_000,
-    max_rounds: int = 16,
 ) -> dict[int, float | None]:
     """Exact value at each target's position among its key's non-NULL, non-NaN values.
 
@@ -65,7 +69,7 @@ def select_positions(
     spark = long_df.sparkSession
     stats = stats if stats is not None else key_stats(long_df, key_col, value_col)
     data = long_df.select(F.col(key_col).alias("key"), F.col(value_col).cast("double").alias("value")).filter(
-        F.col("value").isNotNull() & ~F.isnan(F.col("value")))
+        F.abs(F.col("value")) < INFINITE)
 
     result: dict[int, float | None] = {}
     state: dict[int, dict] = {}
@@ -78,9 +82,13 @@ def select_positions(
         if t.position >= finite_n:
             result[t.tid] = float("nan")
             continue
-        state[t.tid] = {"key": t.key, "k": t.position, "lo": s["lo"], "hi": s["hi"], "below": 0, "count": finite_n}
+        if t.position < s["n_low"] or t.position >= finite_n - s["n_high"]:
+            result[t.tid] = -INFINITE if t.position < s["n_low"] else INFINITE
+            continue
+        state[t.tid] = {"key": t.key, "k": t.position - s["n_low"], "lo": s["lo"], "hi": s["hi"], "below": 0,
+                        "count": finite_n - s["n_low"] - s["n_high"]}
 
-    for _ in range(max_rounds):
+    while True:  # the least and the greatest value of a bracket lie in different bins, so each round leaves some out
         open_ids = [tid for tid, st in state.items()
                     if tid not in result and st["count"] > final_rows and st["lo"] < st["hi"]]
         for tid, st in state.items():
@@ -151,36 +159,26 @@ def approx_positions(
 ) -> dict[int, float | None]:
     """Values whose position lies within ``tolerance``·n of each target's position.
 
-    Keys large enough for ``percentile_approx`` (one bounded-memory pass) to meet
-    the tolerance use it; smaller keys are selected exactly. The sketch accuracy
-    is the least that meets the tolerance, since a finer sketch costs memory and
-    merge time in every task.
+    One pass with ``percentile_approx``, whose memory is bounded, for keys of every size.
     """
     stats = stats if stats is not None else key_stats(long_df, key_col, value_col)
-    accuracy = accuracy or int(math.ceil(10.0 / tolerance))
-    big, small = [], []
+    accuracy = accuracy or max(10_000, int(math.ceil(10.0 / tolerance)))
+    result: dict[int, float | None] = {}
+    wanted: dict[int, tuple[str, float]] = {}
     for t in targets:
         s = stats.get(t.key)
-        m = (s["n"] - s["n_nan"]) if s else 0
-        # percentile_approx's rank error is at most m/accuracy, plus one for its rank convention.
-        if m > 0 and t.position < m and m / accuracy + 2 <= tolerance * m:
-            big.append((t, m))
+        count = s["n"] - s["n_nan"] if s else 0
+        if t.position >= count:
+            result[t.tid] = float("nan") if s and s["n"] else None
         else:
-            small.append(t)
-    result = select_positions(long_df, small, key_col, value_col, stats) if small else {}
-    if big:
-        by_key: dict[str, list] = {}
-        for t, m in big:
-            by_key.setdefault(t.key, []).append((t, min(1.0, max(0.0, t.position / max(m - 1, 1)))))
-        data = long_df.select(F.col(key_col).alias("key"), F.col(value_col).cast("double").alias("value")).filter(
-            F.col("value").isNotNull() & ~F.isnan(F.col("value")))
-        qs = sorted({round(q, 12) for items in by_key.values() for _, q in items})
-        rows = (data.filter(F.col("key").isin(list(by_key)))
-                .groupBy("key").agg(F.percentile_approx("value", qs, accuracy).alias("qv")).collect())
-        found = {r["key"]: dict(zip(qs, r["qv"])) for r in rows}
-        for key, items in by_key.items():
-            for t, q in items:
-                result[t.tid] = found[key][round(q, 12)]
+            wanted[t.tid] = (t.key, round((t.position + 0.5) / count, 12))
+    if wanted:
+        shares = sorted({q for _, q in wanted.values()})
+        value = F.col(value_col).cast("double")
+        rows = (long_df.filter(F.col(key_col).isin(sorted({k for k, _ in wanted.values()})) & value.isNotNull() & ~F.isnan(value))
+                .groupBy(F.col(key_col).alias("key")).agg(F.percentile_approx(value, shares, accuracy).alias("values")).collect())
+        found = {r["key"]: dict(zip(shares, r["values"])) for r in rows}
+        result.update({tid: found[key][q] for tid, (key, q) in wanted.items()})
     return result
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from spreadline.functions.exprs import exact_flag
 from spreadline.functions.selection import with_global_position
@@ -51,6 +52,31 @@ def training_frame(features: DataFrame) -> DataFrame:
     return df.select(*keep, "is_home", "is_turf", F.col(fb.LABEL).cast("int"))
 
 
+def current_records(records: DataFrame, keys: Sequence[str], delivered: str) -> DataFrame:
+    """One record per key: the one delivered last, with all its columns.
+
+    Of records delivered at the same time, the first in column order stays: NULL
+    before all values, NaN after them. Map-side aggregation sends one record
+    per key and task.
+    """
+    age = F.expr(f"timestamp_ntz'9999-01-01 00:00:00' - {delivered}")
+    least = F.min(F.struct(age.alias("_age"), F.struct(*records.columns).alias("_record")))
+    return records.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(least.alias("_least")).select("_least._record.*")
+
+
+def season_form(frame: DataFrame, kickoffs: DataFrame, measures: Sequence[str] = (*fb.MEAN_MEASURES, fb.LABEL)) -> DataFrame:
+    """Means of measures over a team's earlier games of the season, as known before kickoff.
+
+    Games that start together don't count for each other. A team's first game
+    has ``prior_games`` 0 and NULL forms. A window holds one team's season.
+    """
+    season = Window.partitionBy("season_year", "posteam")
+    earlier = season.orderBy("_turn").rangeBetween(Window.unboundedPreceding, -1)
+    rows = frame.join(kickoffs, "game_id").withColumn("_turn", F.dense_rank().over(season.orderBy("kickoff")))
+    return rows.select("season_year", "game_id", "posteam", "kickoff", F.count("*").over(earlier).alias("prior_games"),
+                       *[F.avg(m).over(earlier).alias(f"form_{m}") for m in measures])
+
+
 def time_split(df: DataFrame, season_col: str = fb.SEASON_COL,
                cutoff: int = fb.CUTOFF_SEASON) -> tuple[DataFrame, DataFrame]:
     """Train = seasons before the cutoff, test = the cutoff season. Later and NULL seasons go nowhere."""

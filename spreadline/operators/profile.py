@@ -165,7 +165,7 @@ def profile_columns(df: DataFrame, exact: bool = True, distinct_rsd: float = 0.0
     stat_rows = stats.select("key", "zeros", "negatives", "infinite", "m", "min", "max", "mean",
                              F.when(F.col("m") > 1, F.col("std")).alias("std"), g1.alias("skewness"),
                              g2.alias("kurtosis")).collect()
-    finite_stats = {r["key"]: {"n": r["m"], "n_nan": 0, "lo": r["min"], "hi": r["max"]} for r in stat_rows}
+    finite_stats = {r["key"]: {"n": r["m"], "n_nan": 0, "n_low": 0, "n_high": 0, "lo": r["min"], "hi": r["max"]} for r in stat_rows}
     qrows = _profile_quantiles(num_long.filter(fin), nums, exact, quantile_tolerance, finite_stats)
     num_wide.unpersist()
     stats = spark.createDataFrame(

@@ -42,11 +42,16 @@ def parse_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
     string), a present non-string game id or location, a spread that is neither
     a number nor decimal text, and a spread outside −50..50.
     """
+    # A repeated field is valid JSON; the last one counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col(body_col)
-    trimmed = F.trim(body)
-    v = F.try_parse_json(body)
-    is_object = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-                 & trimmed.startswith("{") & trimmed.endswith("}"))
+    # The parser ignores what follows the first value. Inside brackets nothing may
+    # follow, and a body can't close both kinds of brackets itself.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    v = F.variant_get(listed, "$[0]", "variant")
+    is_object = F.coalesce(held.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+                           & F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     t = {name: _json_type(v, name) for name in REQUEST_FIELDS}
     spread_text = F.try_variant_get(v, "$.spread", "string")
     spread_is_text = (t["spread"] == "STRING") & spread_text.rlike(DECIMAL_TEXT)

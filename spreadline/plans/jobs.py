@@ -163,8 +163,8 @@ def team_game_features_stream(spark: SparkSession, data_dir: str, output: str |
                               checkpoint: str | None = None) -> DataFrame:
     """Team-game features kept current by a streaming roll-up of arriving plays."""
     base = ss.workspace_path(spark, "streams", "team_game_features", _tag(data_dir))
-    return run_features_stream(spark, data_dir, output or f"{base}/table", checkpoint or f"{base}/checkpoint",
-                               glob="plays.parquet")
+    folder, files = ss.stream_source(spark, data_dir, "plays")
+    return run_features_stream(spark, folder, output or f"{base}/table", checkpoint or f"{base}/checkpoint", glob=files)
 
 
 # ---------------------------------------------------------------- frames and splits
@@ -174,6 +174,17 @@ def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.training_frame(features(spark, data_dir))
 
 
+def current_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of each play that was delivered last, unchanged."""
+    return fr.current_records(read_table(spark, ss.table_path(data_dir, "plays")), ("game_id", "play_id"), "ingested_at")
+
+
+def season_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team-game with the team's form over its earlier games of the season."""
+    kickoffs = read_table(spark, ss.table_path(data_dir, "plays")).groupBy("game_id").agg(F.min("game_start").alias("kickoff"))
+    return fr.season_form(fr.training_frame(features(spark, data_dir)), kickoffs)
+
+
 def time_split_summary(spark: SparkSession, data_dir: str, cutoff: int = fb.CUTOFF_SEASON) -> DataFrame:
     return fr.split_summary(features(spark, data_dir), fb.SEASON_COL, cutoff)
 
@@ -225,8 +236,7 @@ def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = pp.TeamIndexer().fit(train)
     roofs = pp.RoofEncoder().fit(train)
     out = roofs.transform(teams.transform(rows))
-    dummies = [F.coalesce(F.col(f"roof_type_{r}") if f"roof_type_{r}" in out.columns else F.lit(0),
-                          F.lit(0)).cast("int").alias(f"roof_type_{r}") for r in fb.ROOF_DUMMIES]
+    dummies = [F.col(f"roof_type_{r}").cast("int") for r in roofs.categories()]
     return out.select("split", "season_year", "game_id", "posteam", F.col("posteam_id").cast("bigint"),
                       F.col("is_home").cast("tinyint"), F.col("is_turf").cast("tinyint"), *dummies)
 
@@ -514,10 +524,11 @@ def score_request_stream(spark: SparkSession, data_dir: str, year: int = fb.SCOR
     model = trained_model(spark, data_dir)
     version = store.model_version(model.meta)
     base = ss.workspace_path(spark, "streams", "requests", _tag(data_dir), model.version)
+    folder, files = ss.stream_source(spark, data_dir, "requests")
     return run_request_stream(
-        spark, data_dir, f"{base}/answers", f"{base}/quarantine", f"{base}/checkpoint",
+        spark, folder, f"{base}/answers", f"{base}/quarantine", f"{base}/checkpoint",
         lambda batch: answer_requests(batch, model.preprocess, model.predictor, version, year),
-        glob="requests.parquet")
+        glob=files)
 
 
 def _tuned_root(spark: SparkSession, data_dir: str) -> str:

@@ -131,38 +131,22 @@ WINSOR_COLUMNS = (
 WINSOR_LOWER = 0.01
 WINSOR_UPPER = 0.99
 
-# Measures of the training frame that stay numeric model features, in order.
-DOUBLE_MEASURES = (
-    "avg_epa",
-    "success_rate",
-    "pct_drives_scored",
-    "avg_drive_yards_penalized",
-    "total_epa",
-    "penalty_yards_total",
-)
-LATER_MEASURES = (
-    "pass_epa_mean",
-    "pass_yards_avg",
-    "comp_pct",
-    "rush_epa_mean",
-    "rush_yards_avg",
-    "td_rate_in_redzone",
-    "pct_plays_over_15yds",
-    "turnover_count",
-    "third_down_success_rate",
-)
-
 # Roof categories the model's design matrix always carries, in column order.
 ROOF_DUMMIES = ("closed", "dome", "open", "outdoors")
 
-# The 25 model features, in order.
+# The model's 25 features, in order.
 MODEL_FEATURES = (
-    ("season_year",)
-    + DOUBLE_MEASURES
-    + ("temp", "wind")
-    + LATER_MEASURES
-    + ("is_home", "is_turf", "posteam_id")
-    + tuple(f"roof_type_{r}" for r in ROOF_DUMMIES)
+    "season_year", "avg_epa", "success_rate", "pct_drives_scored", "avg_drive_yards_penalized", "total_epa",
+    "penalty_yards_total", "temp", "wind", "pass_epa_mean", "pass_yards_avg", "comp_pct", "rush_epa_mean",
+    "rush_yards_avg", "td_rate_in_redzone", "pct_plays_over_15yds", "turnover_count", "third_down_success_rate",
+    "is_home", "is_turf", "posteam_id", "roof_type_closed", "roof_type_dome", "roof_type_open", "roof_type_outdoors",
+)
+
+# Measures whose mean over earlier games is a team's form.
+MEAN_MEASURES = (
+    "avg_epa", "success_rate", "pct_drives_scored", "avg_drive_yards_penalized", "total_epa", "penalty_yards_total",
+    "pass_epa_mean", "pass_yards_avg", "comp_pct", "rush_epa_mean", "rush_yards_avg", "td_rate_in_redzone",
+    "pct_plays_over_15yds", "turnover_count", "third_down_success_rate",
 )
 
 LABEL = "points_scored"

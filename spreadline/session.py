@@ -79,6 +79,14 @@ def table_path(data_dir: str, name: str) -> str:
     return _join(data_dir, f"{name}.parquet")
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern by which a stream reads a named table, stored as one file or as a folder of files."""
+    uri = table_path(data_dir, name)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (uri, "*.parquet") if fs.getFileStatus(hadoop_path).isDirectory() else (data_dir, f"{name}.parquet")
+
+
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of its URI."""
     jvm = spark.sparkContext._jvm
