@@ -35,10 +35,10 @@ from spreadline.session import checkpoint_dir
 
 #: Sizes within a band differ by this factor at most.
 BAND_RATIO = 1.25
-#: Segments of fewer shingles count as nearly empty.
-SLIGHT = 3
-#: What a key that unrelated texts share costs, in ordinary keys.
-SHARED_KEY_COST = 1000
+#: What the key of an empty segment costs, in ordinary keys: all texts with such a segment share it.
+EMPTY_KEY_COST = 1000
+#: What the key of one or two shingles costs: texts share it that have little else in common.
+FEW_KEY_COST = 2
 #: Keys that a task holds at once to merge equal ones.
 HELD_KEYS = 2_000_000
 #: Shingles in one part of a comparison block; each text counts TEXT_WEIGHT more.
@@ -48,24 +48,34 @@ TEXT_WEIGHT = 1_500
 
 @lru_cache(maxsize=None)
 def _plan_bands(percent: int) -> np.ndarray:
-    """Rows of (largest size, segments, segments with a one-deletion neighbourhood, spare segments); 0 segments: only equal sets are similar."""
+    """Rows of (largest size, segments, segments with a one-deletion neighbourhood, spare segments, slight size).
+
+    Segments of fewer shingles than the slight size are left out, as long as
+    the spare ones make up for them. 0 segments: only equal sets are similar.
+    """
+    def beyond(expected: float, spare: int) -> float:
+        """About how often more segments are slight than are spare."""
+        return min(expected, math.exp(min(99, (spare + 1) * math.log(max(expected, 1e-99)) - math.lgamma(spare + 2))))
+
     bands, low = [], 1
     while low < 1 << 31:
         high = max(low, int(low * BAND_RATIO))
         most = 2 * high * (100 - percent) // (100 + percent)
         if not most:
-            bands.append((high, 0, 0, 0))
+            bands.append((high, 0, 0, 0, 0))
         else:
             options = []
             for deletions in range(min(most, 4) + 1):
-                for spare in range(1 if deletions else 64):
+                for spare in [0] if deletions else sorted({*range(32), *np.linspace(0, most // 2, 60, dtype=int).tolist()}):
                     segments = most + 1 + spare - deletions
                     if segments < max(deletions, 1):
                         continue
                     size = low / segments
-                    slight = segments * math.exp(-size) * (1 + size + size * size / 2)
-                    shared = min(slight, math.exp(min(99, (spare + 1) * math.log(max(slight, 1e-99)) - math.lgamma(spare + 2))))
-                    options.append((segments + deletions * size + SHARED_KEY_COST * shared, (high, segments, deletions, spare)))
+                    empty = segments * math.exp(-size)
+                    few = empty * (size + size * size / 2)
+                    keys = segments + deletions * size
+                    options.append((keys + EMPTY_KEY_COST * beyond(empty + few, spare), (high, segments, deletions, spare, 3)))
+                    options.append((keys + EMPTY_KEY_COST * beyond(empty, spare) + FEW_KEY_COST * few, (high, segments, deletions, spare, 1)))
             bands.append(min(options)[1])
         low = high + 1
     return np.array(bands, np.int64)
@@ -106,7 +116,7 @@ def _segment_keys(shingles: np.ndarray, pointers: np.ndarray, percent: int) -> t
         rows = rows[plan[band[rows], 1] > 0]
         if not len(rows):
             continue
-        _, segments, deletions, spare = plan[band[rows]].T
+        _, segments, deletions, spare, slight_size = plan[band[rows]].T
         sizes = size[rows]
         row = np.repeat(np.arange(len(rows)), sizes)
         own_at = np.concatenate([[0], np.cumsum(sizes)])
@@ -122,7 +132,7 @@ def _segment_keys(shingles: np.ndarray, pointers: np.ndarray, percent: int) -> t
         segment_row = np.repeat(np.arange(len(rows)), segments)
         place = mix64(((band[rows][segment_row] << 40) + np.arange(base[-1]) - base[segment_row]).astype(np.uint64))
         whole = sums[ends] - sums[ends - filled] + place
-        slight = filled < SLIGHT
+        slight = filled < slight_size[segment_row]
         too_many = np.bincount(segment_row, slight, len(rows)) > spare
         kept = ~slight | too_many[segment_row]
         found.append((rows[segment_row[kept]], mix64(whole[kept])))
