@@ -116,7 +116,7 @@ class PieceModel:
                 limit, ties, a = rank[a], False, parts[a][1]
             else:
                 limit, ties, b = rank[b], True, parts[b][0]
-        if len(self.apart) > 4_000_000:
+        if len(self.apart) > 500_000:
             self.apart.clear()
         self.apart[key] = result
         return result
