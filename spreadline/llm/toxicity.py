@@ -153,8 +153,10 @@ def _train(known: DataFrame) -> ToxicityModel:
                 at = np.searchsorted(row, np.arange(end - first + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, end - first), pa.ListArray.from_arrays(pa.array(at), pa.array(voter.astype(np.int32)))], ["label", "voters"])
 
+    rows = known.mapInArrow(fired, "label int, voters array<int>").toArrow()
     # Sorted, since the order of rows depends on the cluster and the fit should repeat.
-    rows = known.mapInArrow(fired, "label int, voters array<int>").orderBy("label", "voters").toArrow()
+    keys = list(zip(rows.column("label").to_pylist(), rows.column("voters").to_pylist()))
+    rows = rows.take(sorted(range(len(keys)), key=keys.__getitem__))
     voters = rows.column("voters").combine_chunks()
     grid = np.zeros((len(voters), len(votes.voters)), np.float32)
     grid[np.repeat(np.arange(len(voters)), voters.value_lengths().to_numpy()), voters.flatten().to_numpy()] = 1
