@@ -111,18 +111,14 @@ def tuning_holdout(train: DataFrame, share: float = fb.HOLDOUT_SHARE,
                    order_cols: Sequence[str] = fb.FEATURE_KEYS, game_col: str = "game_id") -> DataFrame:
     """Label each training row 'fit' or 'validate', cutting in (season, game, team) order between games.
 
-    Rows are numbered from 1 in that order; with b = floor(share·n), a game whose
-    rows all have numbers ≤ b is 'fit' and every other game is 'validate'. The
-    numbering is a distributed global position, not a single-task window.
+    With b = floor(share·n), the game that holds row b + 1 and all later games are
+    'validate'. Only the keys are sorted, to find that game.
     """
-    n = train.count()
-    b = int(share * n)
-    numbered = with_global_position(train, [F.col(c).asc() for c in order_cols], "_pos")
-    game_last = numbered.groupBy(order_cols[0], game_col).agg(F.max("_pos").alias("_last"))
-    part = F.when(F.col("_last") + 1 <= b, F.lit("fit")).otherwise(F.lit("validate"))
-    return (numbered.join(game_last, on=[order_cols[0], game_col])
-            .withColumn("part", part)
-            .drop("_pos", "_last"))
+    boundary = int(share * train.count())
+    games = [order_cols[0], game_col]
+    at = with_global_position(train.select(*order_cols), list(order_cols), "_pos").where(F.col("_pos") == boundary).first()
+    fits = F.struct(*games) < F.struct(*[F.lit(at[c]) for c in games]) if at else F.lit(True)
+    return train.withColumn("part", F.when(fits, "fit").otherwise("validate"))
 
 
 def numeric_feature_columns(df: DataFrame, target: str, exclude: Sequence[str] = fb.SCORE_COLUMNS) -> list[str]:

@@ -3,8 +3,8 @@
 Every statistic (clipping bounds, team ids, roof categories, imputation means)
 is learned from training rows only and stored in the fitted stage's params, so
 a saved pipeline applies the same transformation at scoring time. Fitting runs
-distributed aggregations; only the small fitted state reaches the driver, and
-vocabularies are size-checked before they are used as lookup maps.
+distributed aggregations; only the small fitted state reaches the driver. Team
+ids are a table, saved beside the stage and joined to the rows.
 """
 
 from __future__ import annotations
@@ -15,18 +15,22 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadline.functions.exprs import clip
-from spreadline.functions.selection import Target, approx_positions, key_stats, nearest_rank, select_positions
+from spreadline.functions.selection import Target, approx_positions, key_stats, nearest_rank, select_positions, with_global_position
 from spreadline.operators.frames import indicator_flags, points_target
 from spreadline.presets import football as fb
 
-MAX_VOCABULARY = 100_000
-MAP_LOOKUP_LIMIT = 10_000
-
 
 def _check_quantiles(lower: float, upper: float) -> None:
     if not (0.0 <= lower < upper <= 1.0):
@@ -118,51 +122,56 @@ class Winsorizer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         return WinsorizerModel(state=json.dumps({c: [lo, hi] for c, (lo, hi) in bounds.items()}))
 
 
-def sorted_vocabulary(df: DataFrame, column: str, limit: int = MAX_VOCABULARY) -> list[str]:
-    """Distinct non-NULL values in ascending code-point order, with a size check."""
-    values = [r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct()
-              .orderBy(column).limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values; too many for a vocabulary")
-    return values
+def sorted_vocabulary(df: DataFrame, column: str) -> DataFrame:
+    """(value, id): the distinct non-NULL values, numbered from 0 in code-point order."""
+    values = df.select(F.col(column).alias("value")).where("value is not null").distinct()
+    return with_global_position(values, ["value"], "id")
 
 
-def vocabulary_lookup(df: DataFrame, column: str, values: Sequence[str], out: str, missing) -> DataFrame:
-    """Id of each value (its index in ``values``), ``missing`` when unseen or NULL.
+def vocabulary_lookup(df: DataFrame, column: str, vocabulary: DataFrame, out: str, missing: int | None) -> DataFrame:
+    """Add each value's id in ``vocabulary``; ``missing`` when unseen or NULL."""
+    ids = vocabulary.select(F.col("value").alias("_value"), F.col("id").alias("_id"))
+    return df.join(ids, F.col(column) == F.col("_value"), "left").withColumn(
+        out, F.coalesce("_id", F.lit(missing).cast("bigint"))).drop("_value", "_id")
 
-    Small vocabularies become a map literal evaluated in generated code; larger
-    ones are joined as a table whose size is known from the fit.
-    """
-    if len(values) <= MAP_LOOKUP_LIMIT:
-        if not values:
-            return df.withColumn(out, F.lit(missing).cast("bigint"))
-        mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i).cast("bigint"))])
-        return df.withColumn(out, F.coalesce(F.try_element_at(mapping, F.col(column)),
-                                             F.lit(missing).cast("bigint")))
-    spark = df.sparkSession
-    vocab = spark.createDataFrame([(v, i) for i, v in enumerate(values)], f"_v string, _id bigint")
-    joined = df.join(vocab, df[column] == vocab["_v"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_id"), F.lit(missing).cast("bigint"))).drop("_v", "_id")
-
-
-class TeamIndexerModel(Model, _JsonParams, DefaultParamsReadable, DefaultParamsWritable):
+
+class _VocabularyWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.vocabulary().write.parquet(f"{path}/vocabulary")
+
+
+class _VocabularyReader(DefaultParamsReader):
+    def load(self, path: str) -> TeamIndexerModel:
+        model = super().load(path)
+        model._vocabulary = self.sparkSession.read.parquet(f"{path}/vocabulary")
+        return model
+
+
+class TeamIndexerModel(Model, MLWritable, MLReadable):
     """Adds ``posteam_id``: the team's rank among training teams, −1 when unseen."""
 
-    @keyword_only
-    def __init__(self, state: str = "[]"):
+    def __init__(self, vocabulary: DataFrame | None = None):
         super().__init__()
-        self._set(state=state)
+        self._vocabulary = vocabulary
 
-    def vocabulary(self) -> list[str]:
-        return self._state()
+    def vocabulary(self) -> DataFrame:
+        return self._vocabulary
+
+    def write(self) -> DefaultParamsWriter:
+        return _VocabularyWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _VocabularyReader(cls)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return vocabulary_lookup(df, "posteam", self.vocabulary(), "posteam_id", -1)
+        return vocabulary_lookup(df, "posteam", self._vocabulary, "posteam_id", -1)
 
 
 class TeamIndexer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     def _fit(self, df: DataFrame) -> TeamIndexerModel:
-        return TeamIndexerModel(state=json.dumps(sorted_vocabulary(df, "posteam")))
+        return TeamIndexerModel(sorted_vocabulary(df, "posteam"))
 
 
 class RoofEncoderModel(Model, _JsonParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -185,7 +194,9 @@ class RoofEncoderModel(Model, _JsonParams, DefaultParamsReadable, DefaultParamsW
 
 class RoofEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     def _fit(self, df: DataFrame) -> RoofEncoderModel:
-        return RoofEncoderModel(state=json.dumps(sorted_vocabulary(df, "roof_type")))
+        # Each category becomes a column, so the driver needs their names.
+        found = df.select("roof_type").where("roof_type is not null").distinct().collect()
+        return RoofEncoderModel(state=json.dumps(sorted(r[0] for r in found)))
 
 
 class TrainingFrame(Transformer, DefaultParamsReadable, DefaultParamsWritable):

@@ -9,8 +9,10 @@ once for the features and once for the input report.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from typing import BinaryIO
+from urllib.request import urlopen
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,8 @@ from spreadline.operators.aggregate import derive_season, season_filter, team_ga
 from spreadline.operators.contracts import not_null_rules, validate
 from spreadline.operators.profile import table_info
 from spreadline.presets import football as fb
-from spreadline.sources.parquet import COMPLETE_MARKER, completed_partitions, read_table
+from spreadline.sources.landing import land_files
+from spreadline.sources.parquet import COMPLETE_MARKER, completed_partitions, read_seasons, read_table, write_if_absent
 
 
 def read_plays(spark: SparkSession, uri: str) -> DataFrame:
@@ -127,15 +130,15 @@ class IngestResult:
 
 
 def ingest_seasons(spark: SparkSession, manifest: DataFrame, landing: str,
-                   fetch: Callable[[SparkSession, str], DataFrame] | None = None) -> IngestResult:
+                   open_url: Callable[[str], BinaryIO] = urlopen) -> IngestResult:
     """Check every manifest row, then land each accepted season's file once.
 
     Rows are taken in listed_at order (ties: season, url). If any row is rejected
     (NULL url or a scheme other than http/https) nothing lands: rejected rows say
     why and all others are 'blocked', and the run is marked failed. Otherwise the
     first listing of a target file lands it unless the landing folder already has
-    it complete; later listings and complete targets are 'skipped'. A landed
-    season is the source's rows unchanged, written under ``season=<text>``.
+    it; later listings and present targets are 'skipped'. A landed season is an
+    exact copy of the published file.
     """
     checked = (manifest.select("season", "url", "listed_at")
                .withColumn("target_file", F.concat(F.col("season"), F.lit("_pbp_data.parquet")))
@@ -143,22 +146,42 @@ def ingest_seasons(spark: SparkSession, manifest: DataFrame, landing: str,
                .orderBy("listed_at", "season", "url"))
     rows = checked.collect()  # the manifest holds one row per season listing
     any_rejected = any(r["reason"] is not None for r in rows)
-    fetch = fetch or (lambda s, url: s.read.parquet(url))
-    report = []
-    taken = set()
+    report, taken, wanted = [], set(), {}
     for r in rows:
         if any_rejected:
             status = "rejected" if r["reason"] is not None else "blocked"
         else:
             target = f"{landing.rstrip('/')}/{r['target_file']}"
-            if r["target_file"] in taken or ss.path_exists(spark, f"{target}/{COMPLETE_MARKER}"):
+            if r["target_file"] in taken or ss.path_exists(spark, target):
                 status = "skipped"
             else:
-                fetch(spark, r["url"]).write.mode("overwrite").parquet(target)
-                ss.write_marker(spark, f"{target}/{COMPLETE_MARKER}", r["url"])
+                wanted[target] = r["url"]
                 status = "landed"
             taken.add(r["target_file"])
         report.append((r["season"], r["url"], r["target_file"], status, r["reason"]))
+    land_files(spark, wanted, open_url)
     out = spark.createDataFrame(report, "season string, url string, target_file string, status string, "
                                         "reason string")
     return IngestResult(out, any_rejected)
+
+
+def features_from_season_files(spark: SparkSession, published: Mapping[int, str], landing: str, output: str,
+                               years: Iterable[int] = range(2020, 2025),
+                               open_url: Callable[[str], BinaryIO] = urlopen) -> DataFrame:
+    """Team-game features of the chosen years, built from their published play files.
+
+    ``published`` maps years to URLs. Files not yet in ``landing`` are copied
+    there. The result is written as ``features_<first>-<last>`` in ``output``
+    unless it exists. A year without a file is an error, and so are files with
+    different columns.
+    """
+    years = sorted(set(years))
+    absent = [y for y in years if y not in published]
+    if absent:
+        raise FileNotFoundError(f"no published play file for {absent}")
+    targets = {f"{landing.rstrip('/')}/{y}_pbp_data.parquet": published[y] for y in years}
+    land_files(spark, {t: url for t, url in targets.items() if not ss.path_exists(spark, t)}, open_url)
+    plays = read_seasons(spark, f"{landing.rstrip('/')}/{{year}}_pbp_data.parquet", years, tag_col="file_year")
+    table = f"{output.rstrip('/')}/features_{years[0]}-{years[-1]}"
+    write_if_absent(team_game_features(plays), table)
+    return spark.read.parquet(table)

@@ -24,9 +24,12 @@ from spreadline.operators import preprocess as pp
 from spreadline.operators import profile as pf
 from spreadline.operators import runs as rn
 from spreadline.operators.aggregate import team_game_features
+from spreadline.operators.drift import feature_drift as compare_features
 from spreadline.operators.model import PREDICTION, preprocessing_pipeline, score
+from spreadline.operators.ratings import team_ratings as rate_teams
 from spreadline.operators.requests import parse_requests, request_features
 from spreadline.plans import features as feat
+from spreadline.plans import forecast as fc
 from spreadline.plans import model_store as store
 from spreadline.plans import training as tr
 from spreadline.plans.scoring import answer_requests, score_rows, score_season
@@ -70,6 +73,10 @@ def _tag(data_dir: str) -> str:
     return ss.dataset_tag(data_dir)
 
 
+def _plays_version(spark: SparkSession, data_dir: str) -> str:
+    return ss.table_version(spark, ss.table_path(data_dir, "plays"))
+
+
 def _splits(spark: SparkSession, data_dir: str, cutoff: int = fb.CUTOFF_SEASON) -> DataFrame:
     return fr.tag_splits(features(spark, data_dir), fb.SEASON_COL, cutoff)
 
@@ -179,10 +186,25 @@ def current_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.current_records(read_table(spark, ss.table_path(data_dir, "plays")), ("game_id", "play_id"), "ingested_at")
 
 
+def _kickoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plays(spark, data_dir).groupBy("game_id").agg(F.min("game_start").alias("kickoff"))
+
+
 def season_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team-game with the team's form over its earlier games of the season."""
-    kickoffs = read_table(spark, ss.table_path(data_dir, "plays")).groupBy("game_id").agg(F.min("game_start").alias("kickoff"))
-    return fr.season_form(fr.training_frame(features(spark, data_dir)), kickoffs)
+    return fr.season_form(fr.training_frame(features(spark, data_dir)), _kickoffs(spark, data_dir))
+
+
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's rating in points per season, adjusted for its opponents."""
+    return rate_teams(plays(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the season to be scored moved from the training seasons."""
+    season = F.col(fb.SEASON_COL)
+    rows = fr.training_frame(features(spark, data_dir)).where((season < fb.CUTOFF_SEASON) | (season == fb.SCORING_SEASON))
+    return compare_features(rows, season < fb.CUTOFF_SEASON, (*fb.MEAN_MEASURES, "temp", "wind", "is_home", "is_turf"))
 
 
 def time_split_summary(spark: SparkSession, data_dir: str, cutoff: int = fb.CUTOFF_SEASON) -> DataFrame:
@@ -220,8 +242,8 @@ def winsorize_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    vocab = pp.TeamIndexer().fit(_train_rows(spark, data_dir)).vocabulary()
-    return spark.createDataFrame(list(zip(vocab, range(len(vocab)))), "posteam string, posteam_id bigint")
+    vocabulary = pp.TeamIndexer().fit(_train_rows(spark, data_dir)).vocabulary()
+    return vocabulary.select(F.col("value").alias("posteam"), F.col("id").alias("posteam_id"))
 
 
 def roof_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,7 +444,7 @@ def train_points_model_run(spark: SparkSession, data_dir: str, params: dict | No
     """Fit, evaluate, save and record one training run on this data folder."""
     feats = features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     run = tr.fit_and_evaluate(feats, params or {}, cutoff)
-    return tr.record_and_save(spark, run, _tag(data_dir), cutoff, tuned=False)
+    return tr.record_and_save(spark, run, _tag(data_dir), _plays_version(spark, data_dir), cutoff, tuned=False)
 
 
 def train_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,12 +453,13 @@ def train_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> store.StoredModel:
-    """The newest saved untuned model for this data folder, training one if there is none."""
+    """The newest saved model of these plays with the default settings, training one if there is none."""
     root = store.model_root(spark, _tag(data_dir), fb.MODEL_NAME)
-    found = store.latest_model(spark, root, tuned=False)
+    wanted = {"tuned": False, "cutoff": fb.CUTOFF_SEASON, "params": fb.MODEL_DEFAULTS, "data_version": _plays_version(spark, data_dir)}
+    found = store.latest_model(spark, root, **wanted)
     if found is None:
         train_points_model_run(spark, data_dir)
-        found = store.latest_model(spark, root, tuned=False)
+        found = store.latest_model(spark, root, **wanted)
     return found
 
 
@@ -447,6 +470,23 @@ def predict_team_points(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  F.col(PREDICTION).cast("double").alias("predicted_points"))
 
 
+def forecast_game_spreads(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
+    """Forecast spreads and totals from what is known before kickoff; the forecasts are written, then returned."""
+    frame = fc.pregame_frame(features(spark, data_dir), _kickoffs(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    root = store.model_root(spark, _tag(data_dir), "game-forecasts")
+    wanted = {"params": {**fb.MODEL_DEFAULTS, **(params or {})}, "data_version": _plays_version(spark, data_dir)}
+    model = store.latest_model(spark, root, **wanted)
+    if model is None:
+        ss.checkpoint_dir(spark)
+        encode, predictor, inputs = fc.fit_forecaster(frame, params)
+        version = rn.new_run_id()
+        made = {"run_id": version, "inputs": inputs, "created_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+        model = store.load_model(spark, store.save_model(spark, root, version, encode, predictor, {**made, **wanted}))
+    target = ss.workspace_path(spark, "predictions", _tag(data_dir), "game_forecasts")
+    fc.forecast_games(frame, model.preprocess, model.predictor).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def feature_importance(spark: SparkSession, data_dir: str, top_n: int | None = None) -> DataFrame:
     model = trained_model(spark, data_dir)
     gains = model.meta.get("importances") or []
@@ -532,7 +572,8 @@ def score_request_stream(spark: SparkSession, data_dir: str, year: int = fb.SCOR
 
 
 def _tuned_root(spark: SparkSession, data_dir: str) -> str:
-    return ss.workspace_path(spark, "tuning", _tag(data_dir))
+    settings = json.dumps([fb.SEARCH_SPACE, fb.MODEL_DEFAULTS, fb.N_TRIALS, fb.TUNING_SEED, fb.HOLDOUT_SHARE, fb.CUTOFF_SEASON])
+    return ss.workspace_path(spark, "tuning", _tag(data_dir), _plays_version(spark, data_dir), ss.dataset_tag(settings))
 
 
 def tuned_training(spark: SparkSession, data_dir: str, reuse: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -554,7 +595,7 @@ def tuned_training(spark: SparkSession, data_dir: str, reuse: bool = True) -> tu
     run = tr.fit_and_evaluate(feats, params)
     run.best_val_mae = best["val_mae"] if best else None
     tr.record_trials(spark, run.run_id, results)
-    tr.record_and_save(spark, run, _tag(data_dir), fb.CUTOFF_SEASON, tuned=True)
+    tr.record_and_save(spark, run, _tag(data_dir), _plays_version(spark, data_dir), fb.CUTOFF_SEASON, tuned=True)
     metrics = run.metrics.unionByName(spark.createDataFrame([("tuning", "best_val_mae", run.best_val_mae)],
                                                             "split string, metric string, value double"))
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "_" + run.run_id

@@ -66,8 +66,7 @@ def answer_requests(requests: DataFrame, preprocess: PipelineModel, predictor: P
     vocab = preprocess.stages[2].vocabulary()
 
     def side(df: DataFrame, team: str, is_home: float, out: str) -> DataFrame:
-        looked = vocabulary_lookup(df, f"input.{team}", vocab, "_team_id", None) if vocab else \
-            df.withColumn("_team_id", F.lit(None).cast("bigint"))
+        looked = vocabulary_lookup(df, f"input.{team}", vocab, "_team_id", None)
         feats = request_feature_columns(F.col(f"input.{team}"), year, is_home, F.col("_team_id"))
         scored = predictor.transform(looked.withColumns(feats)).drop("features", "_team_id")
         return scored.withColumnRenamed(PREDICTION, out).drop(*fb.MODEL_FEATURES)

@@ -13,6 +13,7 @@ import hashlib
 import os
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 WORKSPACE_CONF = "spark.spreadline.workspace"
 
@@ -74,6 +75,13 @@ def dataset_tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def table_version(spark: SparkSession, uri: str) -> str:
+    """Short tag of a table's present files: it changes when a file is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(uri)
+    found = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(found or 0) % 2 ** 64:016x}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table in a data folder."""
     return _join(data_dir, f"{name}.parquet")

@@ -48,7 +48,7 @@ def read_seasons(spark: SparkSession, template: str, seasons: Iterable[int],
         df = read_table(spark, template.format(year=year))
         if first_schema is None:
             first_schema = df.schema
-        elif [(f.name, f.dataType) for f in df.schema] != [(f.name, f.dataType) for f in first_schema]:
+        elif {f.name: f.dataType for f in df.schema} != {f.name: f.dataType for f in first_schema}:
             raise ValueError(f"season {year} does not have the schema of the first season")
         frames.append(df.withColumn(tag_col, F.lit(int(year))))
     if not frames:
@@ -59,10 +59,6 @@ def read_seasons(spark: SparkSession, template: str, seasons: Iterable[int],
     return out
 
 
-def season_partition(root: str, column: str, value) -> str:
-    return f"{root.rstrip('/')}/{column}={value}"
-
-
 def completed_partitions(spark: SparkSession, root: str, column: str) -> set[str]:
     """Values of ``column`` whose partition folder carries a completion marker."""
     done = set()
@@ -73,16 +69,6 @@ def completed_partitions(spark: SparkSession, root: str, column: str) -> set[str
     return done
 
 
-def write_partition(spark: SparkSession, df: DataFrame, root: str, column: str, value) -> None:
-    """Write one partition's rows (without the partition column) and then mark it complete.
-
-    An unfinished earlier attempt has no marker and is replaced.
-    """
-    target = season_partition(root, column, value)
-    df.drop(column).write.mode("overwrite").parquet(target)
-    ss.write_marker(spark, f"{target}/{COMPLETE_MARKER}", "complete")
-
-
 def write_if_absent(df: DataFrame, uri: str) -> bool:
     """Write Parquet only when nothing exists at ``uri``. Returns whether it wrote."""
     spark = df.sparkSession

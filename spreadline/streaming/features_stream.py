@@ -3,13 +3,10 @@
 The plays are read as a file stream and rolled up by a streaming aggregation in
 update mode: Spark's state store keeps one aggregation buffer per team-game, so
 a late play or a correction updates its key's row however late it lands, and
-the state survives restarts through the checkpoint. Each micro-batch's changed
-rows are upserted into a Parquet table partitioned by season and a hash bucket
-of the game id: the affected (season, game bucket) partitions are rewritten
-with the changed keys replaced, so a batch of late plays touches only the few
-partitions holding their games.
-Replaying a batch after a failure rewrites the same rows, so the table never
-double counts.
+the state survives restarts through the checkpoint. Each micro-batch adds the
+rows it changed, marked with its number, and a key's latest row counts. Nothing
+is replaced in place, so a stop at any point loses no row, and a batch that is
+replayed only adds equal rows.
 """
 
 from __future__ import annotations
@@ -23,37 +20,16 @@ from spreadline.operators.aggregate import derive_season, drop_null_keys, team_g
 from spreadline.presets import football as fb
 
 
-GAME_BUCKETS = 8
+def _add_changes(batch: DataFrame, batch_id: int, output: str) -> None:
+    changed = batch.select(*[F.col(c).cast(t).alias(c) for c, t in fb.FEATURE_COLUMNS.items()])
+    changed.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(output)
 
 
-def game_bucket(col: str = "game_id", buckets: int = GAME_BUCKETS):
-    """Stable bucket of a game id; the output is partitioned by season and bucket."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _upsert(batch: DataFrame, output: str, buckets: int = GAME_BUCKETS) -> None:
-    """Replace the changed keys' rows, rewriting only the (season, game bucket) partitions they fall in."""
-    spark = batch.sparkSession
-    changed = (batch.select(*[F.col(c).cast(t).alias(c) for c, t in fb.FEATURE_COLUMNS.items()])
-               .withColumn("game_bucket", game_bucket(buckets=buckets))
-               .checkpoint())
-    touched = [(int(r[0]), int(r[1])) for r in changed.select("season_year", "game_bucket").distinct().collect()]
-    if not touched:
-        return
-    keys = list(fb.FEATURE_KEYS)
-    merged = changed
-    if ss.path_exists(spark, output):
-        cond = None
-        for season, bucket in touched:
-            c = (F.col("season_year") == season) & (F.col("game_bucket") == bucket)
-            cond = c if cond is None else cond | c
-        current = spark.read.parquet(output).filter(cond)
-        kept = current.join(changed.select(*keys), on=keys, how="left_anti")
-        merged = kept.select(*fb.FEATURE_COLUMNS, "game_bucket").unionByName(changed)
-    # Cut the lineage to the partitions being replaced before overwriting them.
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season_year", "game_bucket").parquet(output))
+def latest_features(spark: SparkSession, output: str) -> DataFrame:
+    """The current feature table: each team-game as the last batch that changed it left it."""
+    rows = spark.read.parquet(output).groupBy(*fb.FEATURE_KEYS).agg(
+        F.max_by(F.struct(*[c for c in fb.FEATURE_COLUMNS if c not in fb.FEATURE_KEYS]), "batch").alias("latest"))
+    return rows.select(*fb.FEATURE_KEYS, "latest.*").select(*fb.FEATURE_COLUMNS)
 
 
 def start_features_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
@@ -71,7 +47,7 @@ def start_features_stream(spark: SparkSession, source_dir: str, output: str, che
     agg = rows.groupBy(*fb.FEATURE_KEYS).agg(*team_game_measures())
     writer = (agg.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _batch_id: _upsert(batch, output)))
+              .foreachBatch(lambda batch, batch_id: _add_changes(batch, batch_id, output)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -83,4 +59,4 @@ def run_features_stream(spark: SparkSession, source_dir: str, output: str, check
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(output).select(*[F.col(c).cast(t) for c, t in fb.FEATURE_COLUMNS.items()])
+    return latest_features(spark, output)

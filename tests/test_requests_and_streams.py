@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 from conftest import assert_rows_match, rows_of, sf_dir
 from spreadline.operators.aggregate import team_game_features
 from spreadline.operators.requests import parse_requests, request_features
-from spreadline.streaming.features_stream import run_features_stream
+from spreadline.streaming.features_stream import latest_features, run_features_stream
 from spreadline.streaming.requests_stream import run_request_stream
 
 # Made-up request bodies covering each rejection reason and the accepted edge cases.
@@ -80,7 +80,7 @@ def test_feature_stream_equals_batch_across_restart(spark):
     _split_files(spark, source, "ingested_at", incoming, "plays", 4, which=[3, 4])
     run_features_stream(spark, incoming, out, ckpt, glob="plays_*.parquet", files_per_trigger=1)
     run_features_stream(spark, incoming, out, ckpt, glob="plays_*.parquet", files_per_trigger=1)
-    got = spark.read.parquet(out).select(*team_game_features(spark.read.parquet(source)).columns)
+    got = latest_features(spark, out)
     expected = team_game_features(spark.read.parquet(source))
     assert_rows_match(rows_of(got), rows_of(expected))
 

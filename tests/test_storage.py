@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from conftest import assert_rows_match, rows_of, sf_dir
 from spreadline import session as ss
 from spreadline.plans import features as feat
 from spreadline.sources.parquet import read_seasons, read_table, write_if_absent
@@ -76,28 +76,52 @@ def test_ingest_rejects_everything_when_one_row_is_bad(spark):
     assert os.listdir(landing) == []
 
 
+def _one_file(df) -> str:
+    """Write the rows as a single Parquet file and return its path."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    df.coalesce(1).write.mode("append").parquet(folder)
+    return next(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet"))
+
+
 def test_ingest_lands_once_and_skips_on_rerun(spark):
     t = dt.datetime(2025, 7, 1)
-    source = os.path.join(tempfile.mkdtemp(prefix="run-"), "season.parquet")
-    spark.createDataFrame([(1, "x"), (2, "y")], "play_id bigint, v string").write.parquet(source)
+    source = _one_file(spark.createDataFrame([(1, "x"), (2, "y")], "play_id bigint, v string"))
     landing = tempfile.mkdtemp(prefix="run-")
-    # Made-up URLs; the fetch function serves them from a local file.
+    # Made-up URLs, all opened as one local file.
     m = _manifest(spark, [("2019", "https://example.test/a.parquet", t),
                           ("2019", "https://example.test/mirror.parquet", t + dt.timedelta(days=1)),
                           ("2020", "https://example.test/b.parquet", t)])
 
-    def fetch(s, url):
-        return s.read.parquet(source)
+    def open_url(url):
+        assert url.startswith("https://example.test/")
+        return open(source, "rb")
 
-    report = feat.ingest_seasons(spark, m, landing, fetch).report
+    report = feat.ingest_seasons(spark, m, landing, open_url).report
     first = {(r["season"], r["url"]): r["status"] for r in report.collect()}
     assert first[("2019", "https://example.test/a.parquet")] == "landed"
     assert first[("2019", "https://example.test/mirror.parquet")] == "skipped"
-    assert spark.read.parquet(os.path.join(landing, "2019_pbp_data.parquet")).count() == 2
-    second = {r["status"] for r in feat.ingest_seasons(spark, m, landing, fetch).report.collect()}
+    with open(source, "rb") as a, open(os.path.join(landing, "2019_pbp_data.parquet"), "rb") as b:
+        assert a.read() == b.read()
+    assert sorted(os.listdir(landing)) == ["2019_pbp_data.parquet", "2020_pbp_data.parquet"]
+    second = {r["status"] for r in feat.ingest_seasons(spark, m, landing, open_url).report.collect()}
     assert second == {"skipped"}
 
 
+def test_features_from_season_files_equal_the_plays_table(spark):
+    plays = feat.read_plays(spark, ss.table_path(sf_dir("sf0.001"), "plays"))
+    published = {y: f"file://{_one_file(plays.where(F.col('game_id').startswith(str(y))))}" for y in (2020, 2021)}
+    work = tempfile.mkdtemp(prefix="run-")
+    got = feat.features_from_season_files(spark, published, f"{work}/landing", f"file:{work}/out", years=[2021, 2020])
+    assert_rows_match(rows_of(got), rows_of(feat.team_game_features(plays, [2020, 2021])))
+    assert os.path.isdir(f"{work}/out/features_2020-2021")
+    with pytest.raises(FileNotFoundError):
+        feat.features_from_season_files(spark, published, f"{work}/landing", f"{work}/other", years=[2020, 2022])
+    published[2022] = f"file://{_one_file(plays.withColumn('play_id', F.col('play_id').cast('int')))}"
+    with pytest.raises(ValueError):
+        feat.features_from_season_files(spark, published, f"{work}/landing", f"{work}/other", years=[2020, 2022])
+    assert not os.path.exists(f"{work}/other")
+
+
 def test_build_features_writes_then_skips(spark):
     plays = feat.read_plays(spark, ss.table_path(sf_dir("sf0.001"), "plays"))
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "features")
