@@ -64,8 +64,8 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``documents`` without lines that an earlier line equals but for one edit."""
-    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"), threshold=1)
+    """``documents`` without lines that an earlier line equals but for up to four edits, such as a swapped word."""
+    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"), threshold=4)
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

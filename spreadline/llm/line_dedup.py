@@ -1,18 +1,20 @@
 """Remove lines that occurred before, exactly or within a small edit distance.
 
-Equal lines are found by a 128-bit hash. For near-equal ones, a line is cut
-into threshold + 1 segments: so many edits leave one of them whole. Each
-distinct line is indexed by its segments, and probed with its substrings at
-the few places where a segment of a line up to ``threshold`` shorter could lie.
-Lines that meet are compared by their edit distance along a diagonal band,
-whose columns are bit vectors. All of it is DataFrame expressions.
+Equal lines are found by a 128-bit hash. For near-equal ones, threshold + 1
+segments of equal size are laid out in a line, the first half from its start
+and the others from its end: so many edits leave one of them whole. Each line
+is indexed by its segments, and probed with its substrings at the few places
+to which edits can move a segment. Lines that share a frequent segment meet in
+blocks of bounded size, where a sketch of their letter pairs tells most unlike
+ones apart. The others are compared by their edit distance along a diagonal
+band, whose columns are bit vectors. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadline.llm.salting import salted_join
@@ -22,31 +24,85 @@ from spreadline.session import checkpoint_dir
 MIN_CHARS = 20
 #: Up to so many candidate lines are broadcast to fetch their texts; more are joined by a shuffle.
 BROADCAST_LINES = 500_000
+#: Of a line with more copies, only the first is cut into segments.
+MANY_COPIES = 1_000
+#: Lines that share a segment with more others than this are sketched.
+CROWD = 50
+#: About how many lines of either side meet in one block.
+BLOCK_LINES = 1_000
+#: Letters whose counts tell most unlike lines apart; each edit changes two counts by one at most.
+COUNTED = "etaoinsr"
 
 
-def _segment(length: Column, number: int, count: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of a segment of a line cut into ``count`` even ones, the later ones longer."""
-    base, longer = F.floor(length / count), F.pmod(length, F.lit(count))
-    shift = F.greatest(F.lit(0), F.lit(number - count) + longer)
-    return base * number + shift + 1, base + F.when(F.lit(number) >= count - longer, 1).otherwise(0)
-
-
-def _segment_keys(line: Column, threshold: int) -> Column:
-    """(key, indexed) of a line's own segments and of its substrings that shorter lines may have as segments."""
-    count, found = threshold + 1, []
-    length = F.char_length(line)
-    for shorter in range(threshold + 1):
-        for number in range(count):
-            start, size = _segment(length - shorter, number, count)
-            # Edits left of the segment shift it by at most their number, and those right of it likewise from the end.
-            first = max(-number, shorter - (threshold - number))
-            last = min(number, shorter + (threshold - number))
-            for shift in range(first, last + 1):
-                key = F.xxhash64(F.lit(number), length - shorter, F.substring(line, start.cast("int") + shift, size.cast("int")))
-                found.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("indexed")))
+def _band_start(length: Column, threshold: int) -> Column:
+    """Least length of the band that a length is in. Bands are at least ``threshold`` wide and grow with the length."""
+    quarter = F.call_function("shiftleft", F.lit(1), F.greatest(F.length(F.bin(length)) - 3, F.lit(0)))
+    return length - length % F.greatest(quarter, F.lit(1 << (threshold - 1).bit_length() if threshold else 1))
+
+
+def _segment_keys(band: str, threshold: int, own: bool) -> Column:
+    """(key, indexed) of the segments of ``line`` in a band, and of the substrings that may be segments of other lines.
+
+    Some segment is left whole with as many edits before it as there are
+    segments before it, and no more edits after it than segments after it.
+    Edits on the side from which it is laid out move it by at most their number.
+    """
+    size, found = F.floor(F.col(band) / (threshold + 1)).cast("int"), []
+    for number in range(threshold + 1):
+        before, after = number, threshold - number
+        start = size * before if before <= after else F.col("length") - size * (after + 1)
+        reach = min(before, after)
+        for shift in range(-reach, reach + 1):
+            key = F.xxhash64(F.lit(number), F.col(band), F.substring("line", start + shift + 1, size))
+            found.append(F.struct(key.alias("key"), F.lit(own and shift == 0).alias("indexed")))
     return F.array(*found)
 
 
+def _pair_sketch(line: Column) -> Column:
+    """128 bits, each telling whether an odd number of the line's letter pairs falls to it; an edit changes 4 at most."""
+    def bits(letters: Column) -> Column:
+        places = F.transform(letters, lambda letter, place: F.pmod(F.xxhash64(letter, F.get(letters, place + 1)), F.lit(128)).cast("int"))
+
+        def half(number: int) -> Column:
+            return F.aggregate(F.filter(places, lambda p: F.floor(p / 64) == number), F.lit(0).cast("long"), lambda done, p: done.bitwiseXOR(
+                F.call_function("shiftleft", F.lit(1).cast("long"), p % 64)))
+
+        return F.struct(half(0).alias("low"), half(1).alias("high"))
+
+    return F.transform(F.array(F.split(line, "")), bits)[0]
+
+
+def _meeting_pairs(lines: DataFrame, distinct: DataFrame, threshold: int) -> DataFrame:
+    """Hashes (one, other) of different lines that share a segment; all lines within ``threshold`` edits are among them."""
+    common = F.broadcast(distinct.where(F.col("copies") > MANY_COPIES).select("hash", "first"))
+    cut = lines.select(F.xxhash64("line").alias("hash"), "id", "place", "line", F.char_length("line").alias("length")).join(common, "hash", "left").where(
+        F.col("first").isNull() | (F.struct("id", "place") == F.col("first"))).withColumn("band", _band_start(F.col("length"), threshold))
+    # A line up to ``threshold`` shorter may be in the band below.
+    cut = cut.withColumn("below", F.when((F.col("band") > 0) & (F.col("length") - threshold < F.col("band")), _band_start(F.col("band") - 1, threshold)))
+    own, below = _segment_keys("band", threshold, True), _segment_keys("below", threshold, False)
+    keys = cut.select("hash", F.explode(F.when(F.col("below").isNull(), own).otherwise(F.concat(own, below))).alias("part")).select("hash", "part.*")
+
+    group = Window.partitionBy("key")
+    meeting = keys.withColumns({"least": F.min("hash").over(group), "most": F.max("hash").over(group), "members": F.count("*").over(group)}).where(
+        "least != most").groupBy("key", "hash", "members").agg(F.max("indexed").alias("indexed")).checkpoint()
+    crowded = meeting.where(F.col("members") > CROWD).select("hash").distinct()
+    sketches = lines.select(F.xxhash64("line").alias("hash"), "line").join(crowded, "hash").groupBy("hash").agg(
+        F.first("line").alias("line")).withColumn("length", F.char_length("line")).withColumn("band", _band_start(F.col("length"), threshold)).select(
+        "hash", "length", _pair_sketch(F.col("line")).alias("sketch"), F.filter(own, lambda part: part["indexed"])["key"].alias("segments")).checkpoint()
+
+    parts = F.ceil(F.col("members") / BLOCK_LINES).cast("int")
+    dealt = meeting.join(sketches, "hash", "left").withColumns({
+        "part": F.pmod(F.xxhash64("hash"), parts).cast("int"), "met": F.explode(F.sequence(F.lit(0), parts - 1))})
+    index = dealt.where("indexed").select("key", F.col("part").alias("met"), F.col("met").alias("part"), F.col("hash").alias("other"),
+                                           F.col("sketch").alias("other_sketch"), F.col("segments").alias("other_segments"), F.col("length").alias("other_length"))
+    unlike = (F.abs(F.col("length") - F.col("other_length")) > threshold) | (reduce(Column.__add__, [F.bit_count(F.col("sketch")[x].bitwiseXOR(F.col("other_sketch")[x])) for x in ("low", "high")]) > 4 * threshold)
+    # Lines with several equal segments meet at the first of them only.
+    first_equal = F.coalesce(*[F.when(F.get("segments", F.lit(k)) == F.get("other_segments", F.lit(k)), F.get("segments", F.lit(k))) for k in range(threshold + 1)])
+    return dealt.join(index, ["key", "part", "met"]).where("hash != other and (not indexed or other < hash)").where(
+        ~F.coalesce(unlike, F.lit(False)) & F.coalesce(first_equal == F.col("key"), F.lit(True))).select(
+        F.greatest("hash", "other").alias("one"), F.least("hash", "other").alias("other")).distinct()
+
+
 def _common_start(a: Column, b: Column) -> Column:
     """Characters that two texts have in common from the start, found by halving steps."""
     steps = F.transform(F.sequence(F.lit(30), F.lit(0), F.lit(-1)), lambda k: F.pow(F.lit(2), k).cast("int"))
@@ -88,8 +144,8 @@ def _band_within(longer: Column, shorter: Column, threshold: int) -> Column:
     band, surplus = 2 * threshold + 1, F.char_length(longer) - F.char_length(shorter)
     full, rows = (1 << band) - 1, F.split(longer, "")
 
-    def equal_rows(letter: Column, place: Column) -> Column:
-        bits = [F.when(F.get(rows, place + (k - threshold)) == letter, 1 << k).otherwise(0).cast("long") for k in range(band)]
+    def equal_rows(at: Column) -> Column:
+        bits = [F.when(F.get(rows, at["place"] + (k - threshold)) == at["letter"], 1 << k).otherwise(0).cast("long") for k in range(band)]
         return reduce(Column.bitwiseOR, bits)
 
     def inverse(bits: Column) -> Column:
@@ -106,12 +162,17 @@ def _band_within(longer: Column, shorter: Column, threshold: int) -> Column:
 
         return F.transform(F.array(level), moved)[0]  # names ``level``, which is used several times
 
+    def unless_far(state: Column, at: Column) -> Column:
+        # The distance never shrinks along a diagonal.
+        return F.when(state["distance"] > threshold, state).otherwise(F.transform(F.array(equal_rows(at)), lambda equal: next_column(state, equal))[0])
+
+    letters = F.transform(F.split(shorter, ""), lambda letter, place: F.struct(letter.alias("letter"), place.alias("place")))
     start = F.struct(F.lit(((1 << threshold + 1) - 1) << threshold).cast("long").alias("up"), F.lit(0).cast("long").alias("down"), surplus.cast("long").alias("distance"))
-    distance = F.aggregate(F.transform(F.split(shorter, ""), equal_rows), start, next_column, lambda s: s["distance"])
+    distance = F.aggregate(letters, start, unless_far, lambda s: s["distance"])
     return F.when(surplus > threshold, False).when(F.char_length(shorter) == 0, True).otherwise(distance <= threshold)
 
 
-def remove_repeated_lines(documents: DataFrame, threshold: int = 1, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, threshold: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cut lines out of texts that an earlier line of the table equals or nearly equals.
 
     Lines are ordered by id, then place in the text; ids are unique. A line of
@@ -128,24 +189,22 @@ def remove_repeated_lines(documents: DataFrame, threshold: int = 1, id_column: s
     places = lines.select("id", "place", *line_hash).checkpoint()
     distinct = places.groupBy("hash", "check").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("copies"))
 
-    keys = lines.select(F.xxhash64("line").alias("hash"), F.explode(_segment_keys(F.col("line"), threshold)).alias("part")).select(
-        "hash", "part.*").groupBy("key", "hash").agg(F.max("indexed").alias("indexed")).checkpoint()
-    shared = keys.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least != most").select("key")
-    meeting = salted_join(keys, shared, ["key"], F.col("hash")).checkpoint()
-    index = meeting.where("indexed").select("key", F.col("hash").alias("shorter"))
-    pairs = meeting.join(index, "key").where("hash != shorter and (not indexed or shorter < hash)").select(
-        F.col("hash").alias("longer"), "shorter").distinct().checkpoint()
-
-    wanted = pairs.select(F.explode(F.array("longer", "shorter")).alias("hash")).distinct().checkpoint()
+    pairs = _meeting_pairs(lines, distinct, threshold).checkpoint()
+    wanted = pairs.select(F.explode(F.array("one", "other")).alias("hash")).distinct().checkpoint()
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
     texts = lines.select(*line_hash, "id", "place", "line").join(wanted, "hash").groupBy("hash", "check").agg(
-        F.first("line").alias("line"), F.min(F.struct("id", "place")).alias("first")).checkpoint()
-    sides = [texts.select(F.col("hash").alias(side), F.struct("check", "line", "first").alias(side[0])) for side in ("longer", "shorter")]
-    later = F.when(F.col("l.first") > F.col("s.first"), F.struct(F.col("longer").alias("hash"), F.col("l.check").alias("check"))).otherwise(
-        F.struct(F.col("shorter").alias("hash"), F.col("s.check").alias("check")))
-    near = pairs.join(sides[0], "longer").join(sides[1], "shorter").where(within_edits(F.col("l.line"), F.col("s.line"), threshold)).select(
-        later.alias("later")).select("later.*").distinct().withColumn("near", F.lit(True))
+        F.first("line").alias("line"), F.min(F.struct("id", "place")).alias("first"))
+    counts = F.array(*[F.char_length(F.replace(F.col("line"), F.lit(letter), F.lit(""))) - F.col("length") for letter in COUNTED])
+    texts = texts.withColumn("length", F.char_length("line")).withColumn("counts", counts).checkpoint()
+    apart = reduce(Column.__add__, [F.abs(F.col("a.counts")[k] - F.col("b.counts")[k]) for k in range(len(COUNTED))])
+    sides = [texts.select(F.col("hash").alias(side), F.struct("length", "line", "first", "hash", "check", "counts").alias(name)) for side, name in (("one", "a"), ("other", "b"))]
+    ordered = pairs.join(sides[0], "one").join(sides[1], "other").where(
+        (F.abs(F.col("a.length") - F.col("b.length")) <= threshold) & (apart <= 2 * threshold)).select(
+        F.greatest("a", "b").alias("longer"), F.least("a", "b").alias("shorter"))
+    near = ordered.where(within_edits(F.col("longer.line"), F.col("shorter.line"), threshold)).select(
+        F.when(F.col("longer.first") > F.col("shorter.first"), F.col("longer")).otherwise(F.col("shorter")).alias("later")).select(
+        "later.hash", "later.check").distinct().withColumn("near", F.lit(True))
 
     repeated = distinct.join(near, ["hash", "check"], "left").where("near or copies > 1").select("hash", "check", "first", F.coalesce("near", F.lit(False)).alias("near"))
     removed = salted_join(places, repeated, ["hash", "check"], F.struct("id", "place")).where(
