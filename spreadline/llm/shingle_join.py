@@ -112,7 +112,8 @@ def _segment_keys(shingles: np.ndarray, pointers: np.ndarray, percent: int) -> t
     own = np.searchsorted(plan[:, 0], size)
     reach = np.searchsorted(plan[:, 0], size * 100 // percent)
     found = []
-    for band, rows in ((own, np.flatnonzero(size > 0)), (own + 1, np.flatnonzero((size > 0) & (reach > own)))):
+    for further in range(int(np.max(reach - own, initial=0)) + 1):
+        band, rows = own + further, np.flatnonzero((size > 0) & (reach >= own + further))
         rows = rows[plan[band[rows], 1] > 0]
         if not len(rows):
             continue
