@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadline.llm import decontaminate, line_dedup, quality, sentence_pieces, sharding, shingle_join, token_counts, token_store, toxicity, vectors
+from spreadline.llm import decontaminate, line_dedup, quality, secret_scan, sentence_pieces, sharding, shingle_join, token_counts, token_store, toxicity, vectors
 from spreadline.session import table_path
 
 
@@ -71,3 +71,8 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every text of ``documents``, and whether they decode to it."""
     return sentence_pieces.encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model").read_bytes())
+
+
+def secrets_in_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials, private keys and signed tokens in every text of ``documents``."""
+    return secret_scan.secret_report(read_table(spark, data_dir, "documents"))
