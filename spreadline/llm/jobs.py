@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadline.llm import decontaminate, line_dedup, quality, secret_scan, sentence_pieces, sharding, shingle_join, token_counts, token_store, toxicity, vectors
+from spreadline.llm import decontaminate, lexical_search, line_dedup, quality, secret_scan, sentence_pieces, sharding, shingle_join, token_counts, token_store, toxicity, vectors
 from spreadline.session import table_path
 
 
@@ -76,3 +76,8 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets_in_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials, private keys and signed tokens in every text of ``documents``."""
     return secret_scan.secret_report(read_table(spark, data_dir, "documents"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 texts of ``documents`` that match each item of ``benchmark`` best."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), top=20)
