@@ -1,6 +1,6 @@
 """Train-fitted preprocessing as saveable ``pyspark.ml`` stages.
 
-Every statistic (clipping bounds, team ids, roof categories, imputation means)
+Every statistic (clipping bounds, team ids, roof categories)
 is learned from training rows only and stored in the fitted stage's params, so
 a saved pipeline applies the same transformation at scoring time. Fitting runs
 distributed aggregations; only the small fitted state reaches the driver. Team
@@ -231,41 +231,6 @@ class FeatureSelector(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         return df.select(*cols)
 
 
-class MeanImputerModel(Model, _JsonParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Replaces NULL and NaN feature values with the training mean (0 for all-missing columns)."""
-
-    @keyword_only
-    def __init__(self, state: str = "{}"):
-        super().__init__()
-        self._set(state=state)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        fills = {}
-        for c, m in self._state().items():
-            x = F.col(c).cast("double")
-            fills[c] = F.when(x.isNull() | F.isnan(x), F.lit(float(m))).otherwise(x)
-        return df.withColumns(fills) if fills else df
-
-
-class MeanImputer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Fits per-column means of the non-missing training values in one aggregation."""
-
-    columns = Param(Params._dummy(), "columns", "columns to impute", typeConverter=TypeConverters.toListString)
-
-    @keyword_only
-    def __init__(self, columns: Sequence[str] = fb.MODEL_FEATURES):
-        super().__init__()
-        self._set(columns=list(columns))
-
-    def _fit(self, df: DataFrame) -> MeanImputerModel:
-        cols = [c for c in self.getOrDefault(self.columns) if c in df.columns]
-        row = df.agg(*[F.avg(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))).alias(c)
-                       for c in cols]).first()
-        # Rounded so that summation order across partitions cannot change the fitted state.
-        means = {c: (round(row[c], 10) if row[c] is not None else 0.0) for c in cols}
-        return MeanImputerModel(state=json.dumps(means))
-
-
 CATEGORY_COLUMNS = (("team", "posteam"), ("roof_type", "roof_type"))
 
 

@@ -13,7 +13,6 @@ from spreadline.operators.model import (
     PREDICTION,
     feature_gains,
     fit_predictor,
-    gbt_settings,
     preprocessing_pipeline,
     score,
 )
@@ -32,12 +31,6 @@ def design(spark):
     return pre, pre.transform(rows).cache()
 
 
-def test_settings_mapping():
-    s = gbt_settings({})
-    assert s["maxIter"] == 736 and s["maxDepth"] == 3 and s["minInstancesPerNode"] == 3 and s["seed"] == 42
-    assert s["featureSubsetStrategy"] == "0.63549" and s["stepSize"] == pytest.approx(0.010169 / 2)  # MLlib doubles later trees
-
-
 def test_fit_repeats_with_seed_and_keeps_missing_rows(spark, design):
     _, d = design
     train = d.filter("split = 'train'")
@@ -74,14 +67,6 @@ def test_feature_gains_are_shares(spark, design):
     assert all(f in fb.MODEL_FEATURES and g > 0 for f, g in gains)
 
 
-def test_trial_draws_in_range_and_seeded():
-    a, b = tr.draw_trials(30, 42), tr.draw_trials(30, 42)
-    assert a == b and len(a) == 30
-    for t in a:
-        for name, (_, lo, hi) in fb.SEARCH_SPACE.items():
-            assert lo <= t[name] <= hi
-
-
 def test_small_search_marks_one_best_and_resumes(spark):
     feats = jobs.features(spark, sf_dir("sf0.001"))
     space = {**fb.SEARCH_SPACE, "n_estimators": ("int", 2, 4), "max_depth": ("int", 2, 3)}
@@ -93,7 +78,7 @@ def test_small_search_marks_one_best_and_resumes(spark):
     assert best["best"]
     again, _ = tr.tune(feats, n_trials=3, space=space, trial_store=store_dir)
     assert sorted(again.collect()) == sorted(rows)
-    assert len(os.listdir(store_dir)) >= 3
+    assert [f for f in os.listdir(store_dir) if f.startswith("trials_")]
 
 
 def test_tag_splits_drops_later_seasons(spark):

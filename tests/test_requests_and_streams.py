@@ -87,14 +87,14 @@ def test_feature_stream_equals_batch_across_restart(spark):
 
 def test_request_stream_equals_batch(spark):
     from spreadline.plans.scoring import answer_requests
-    from spreadline.operators.model import predictor_pipeline, preprocessing_pipeline
+    from spreadline.operators.model import fit_predictor, preprocessing_pipeline
     from spreadline.plans import jobs
 
     folder = sf_dir("sf0.001")
     feats = jobs.features(spark, folder).filter("season_year < 2024")
     pre = preprocessing_pipeline().fit(feats)
     design = pre.transform(feats).filter(F.col("points_scored").isNotNull())
-    predictor = predictor_pipeline({"n_estimators": 3, "max_depth": 2}).fit(design)
+    predictor = fit_predictor(design, {"n_estimators": 3, "max_depth": 2})
     requests = os.path.join(folder, "requests.parquet")
     work = tempfile.mkdtemp(prefix="spreadline-requests-")
     incoming = os.path.join(work, "incoming")
