@@ -171,8 +171,8 @@ def features_from_season_files(spark: SparkSession, published: Mapping[int, str]
     """Team-game features of the chosen years, built from their published play files.
 
     ``published`` maps years to URLs. Files not yet in ``landing`` are copied
-    there. The result is written as ``features_<first>-<last>`` in ``output``
-    unless it exists. A year without a file is an error, and so are files with
+    there. The result is written as ``features_<first>-<last>`` in ``output``, with
+    all years in the name if some between are left out, unless it exists. A year without a file is an error, and so are files with
     different columns.
     """
     years = sorted(set(years))
@@ -182,6 +182,7 @@ def features_from_season_files(spark: SparkSession, published: Mapping[int, str]
     targets = {f"{landing.rstrip('/')}/{y}_pbp_data.parquet": published[y] for y in years}
     land_files(spark, {t: url for t, url in targets.items() if not ss.path_exists(spark, t)}, open_url)
     plays = read_seasons(spark, f"{landing.rstrip('/')}/{{year}}_pbp_data.parquet", years, tag_col="file_year")
-    table = f"{output.rstrip('/')}/features_{years[0]}-{years[-1]}"
+    named = years if len(years) <= years[-1] - years[0] else (years[0], years[-1])
+    table = f"{output.rstrip('/')}/features_{'-'.join(map(str, named))}"
     write_if_absent(team_game_features(plays), table)
     return spark.read.parquet(table)

@@ -51,9 +51,9 @@ def forecast_games(frame: DataFrame, encode: PipelineModel, predictor: PipelineM
                    cutoff: int = fb.CUTOFF_SEASON) -> DataFrame:
     """One row per game of the ``cutoff`` season and later: forecast and actual spread and total."""
     rows = score(predictor, encode.transform(frame.where(F.col(fb.SEASON_COL) >= cutoff)))
-    games = game_spreads(rows, PREDICTION).groupBy("game_id").agg(
+    games = game_spreads(rows, PREDICTION).groupBy("season_year", "game_id").agg(
         F.min(F.when(F.col("is_home") == 1, F.col("posteam"))).alias("home_team"),
         F.min(F.when(F.col("is_home") == 0, F.col("posteam"))).alias("away_team"),
         *[F.first(c).alias(c) for c in ("pred_home", "pred_away", "predicted_spread", "actual_spread", "actual_total")])
-    return games.select("game_id", "home_team", "away_team", "pred_home", "pred_away", "predicted_spread",
+    return games.select(F.col("season_year").cast("int"), "game_id", "home_team", "away_team", "pred_home", "pred_away", "predicted_spread",
                         (F.col("pred_home") + F.col("pred_away")).alias("predicted_total"), "actual_spread", "actual_total")

@@ -537,17 +537,24 @@ def score_season_2025(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _season_rows(spark, data_dir, model).persist(StorageLevel.MEMORY_AND_DISK)
     target = ss.workspace_path(spark, "predictions", _tag(data_dir), f"season_{fb.SCORING_SEASON}")
     scored.select(*SEASON_COLUMNS).write.mode("overwrite").parquet(target)
-    m = ev.inference_metrics(scored.withColumnRenamed("_row_home_score", "_h")).first().asDict()
+    _record_scoring(spark, model, scored)
+    return spark.read.parquet(target)
+
+
+def _record_scoring(spark: SparkSession, model: store.StoredModel, scored: DataFrame) -> DataFrame:
+    """Append the error metrics of scored rows to the run table; return them as one row."""
+    metrics = ev.inference_metrics(scored)
+    row = metrics.first()
     record = rn.run_record_rows(spark, rn.new_run_id(), fb.SCORING_EXPERIMENT,
-                                {"model_version": store.model_version(model.meta), "season": fb.SCORING_SEASON},
-                                {k: v for k, v in m.items()})
+                                {"model_version": store.model_version(model.meta), "season": fb.SCORING_SEASON}, row.asDict())
     rn.append_runs(record, tr.run_table(spark))
-    return spark.read.parquet(target)
+    return spark.createDataFrame([row], metrics.schema)
 
 
 def score_season_2025_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the model's 2025 spreads and totals, also appended to the run table."""
     model = trained_model(spark, data_dir)
-    return ev.inference_metrics(_season_rows(spark, data_dir, model))
+    return _record_scoring(spark, model, _season_rows(spark, data_dir, model))
 
 
 def score_requests(spark: SparkSession, data_dir: str, year: int = fb.SCORING_SEASON) -> DataFrame:

@@ -6,6 +6,7 @@ import shutil
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
+from urllib.parse import quote
 from urllib.request import urlopen
 
 import pandas as pd
@@ -25,7 +26,7 @@ def land_files(spark: SparkSession, files: Mapping[str, str], open_url: Callable
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for target, url in zip(batch["target"], batch["url"]):
-                store, path = FileSystem.from_uri(target)
+                store, path = FileSystem.from_uri(quote(target, safe="/:@") if ":" in target.partition("/")[0] else target)
                 folder = path.rpartition("/")[0]
                 part = f"{folder}/_{uuid.uuid4().hex}"
                 store.create_dir(folder, recursive=True)

@@ -70,11 +70,13 @@ def completed_partitions(spark: SparkSession, root: str, column: str) -> set[str
 
 
 def write_if_absent(df: DataFrame, uri: str) -> bool:
-    """Write Parquet only when nothing exists at ``uri``. Returns whether it wrote."""
-    spark = df.sparkSession
-    if ss.path_exists(spark, uri):
+    """Write Parquet unless a finished table is at ``uri``. Returns whether it wrote.
+
+    What a stopped write left behind lacks the ``_SUCCESS`` file and is replaced.
+    """
+    if ss.path_exists(df.sparkSession, f"{uri.rstrip('/')}/_SUCCESS"):
         return False
-    df.write.mode("errorifexists").parquet(uri)
+    df.write.mode("overwrite").parquet(uri)
     return True
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -16,59 +17,57 @@ from spreadline.operators.aggregate import team_game_measures
 from spreadline.operators.contracts import ContractError, check_columns, count_violations
 from spreadline.presets import football as fb
 
-PLAY_SCHEMA = (
-    "game_id string, season_year int, play_id bigint, ingested_at timestamp, posteam string, posteam_type string, "
-    "epa double, success double, drive_ended_with_score double, yards_gained double, drive_yards_penalized double, "
-    "penalty_yards double, interception double, fumble_lost double, third_down_converted double, "
-    "third_down_failed double, fourth_down_converted double, fourth_down_failed double, pass_attempt double, "
-    "rush_attempt double, yardline_100 double, passing_yards double, rushing_yards double, complete_pass double, "
-    "touchdown double, roof string, surface string, temp int, wind int, home_score int, away_score int")
-
-
-def four_plays(spark):
-    import datetime as dt
-    t = dt.datetime(2020, 9, 1)
-    rows = [
-        ("G1", 2020, 1, t, "BUF", "home", 1.0, 1.0, 1.0, 20.0, 5.0, 10.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0, 1.0, 0.0,
-         15.0, 20.0, None, 1.0, 1.0, "indoors", "turf", 70, 2, 14, 21),
-        ("G1", 2020, 2, t, "BUF", "home", -0.5, 0.0, 0.0, 3.0, 0.0, 0.0, 0.0, 1.0, 0.0, 1.0, 0.0, 0.0, 0.0, 1.0,
-         30.0, None, 7.0, None, 0.0, "indoors", "turf", 70, 2, 21, 21),
-        ("G1", 2020, 3, t, "KC", "away", 0.3, 1.0, 1.0, 17.0, 10.0, 15.0, 1.0, 0.0, 0.0, 1.0, 0.0, 0.0, 1.0, 0.0,
-         25.0, 25.0, None, 1.0, 0.0, "outdoors", "grass", 60, 5, 10, 17),
-        ("G1", 2020, 4, t, "KC", "away", 0.1, 0.0, 0.0, -2.0, 0.0, 0.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0, 1.0, 1.0,
-         18.0, 5.0, -2.0, 0.0, 1.0, "outdoors", "grass", 60, 5, 10, 24),
+#: What a play is unless a test says otherwise: a short completed pass.
+PLAIN_PLAY = {
+    "epa": 0.0, "success": 0.0, "drive_ended_with_score": 0.0, "yards_gained": 4.0, "drive_yards_penalized": None, "penalty_yards": None,
+    "interception": 0.0, "fumble_lost": 0.0, "third_down_converted": 0.0, "third_down_failed": 0.0, "fourth_down_converted": 0.0,
+    "fourth_down_failed": 0.0, "pass_attempt": 1.0, "rush_attempt": 0.0, "yardline_100": 60.0, "passing_yards": 4.0, "rushing_yards": None,
+    "complete_pass": 1.0, "touchdown": 0.0}
+PLAY_SCHEMA = ("game_id string, season_year int, play_id bigint, ingested_at timestamp, posteam string, posteam_type string, roof string, surface string, "
+               "temp int, wind int, home_score int, away_score int, " + ", ".join(f"{c} double" for c in PLAIN_PLAY))
+RUN = {"pass_attempt": 0.0, "rush_attempt": 1.0, "passing_yards": None, "complete_pass": None}
+
+
+def game_plays(spark):
+    """A made-up game: five plays of LAR, of which two in the red zone, and two of its guest OTT."""
+    home = [
+        {"epa": 1.5, "success": 1.0, "yards_gained": 22.0, "passing_yards": 22.0, "third_down_converted": 1.0},
+        {"epa": -2.5, "passing_yards": None, "complete_pass": 0.0, "yards_gained": 0.0, "interception": 1.0, "third_down_failed": 1.0},
+        {**RUN, "epa": 0.5, "success": 1.0, "yards_gained": 16.0, "rushing_yards": 16.0, "yardline_100": 19.0, "penalty_yards": 5.0},
+        {**RUN, "epa": 2.0, "success": 1.0, "yards_gained": 3.0, "rushing_yards": 3.0, "yardline_100": 3.0, "touchdown": 1.0, "drive_ended_with_score": 1.0},
+        {**RUN, "epa": -1.0, "yards_gained": -1.0, "rushing_yards": -1.0, "fumble_lost": 1.0, "third_down_failed": 1.0, "penalty_yards": 10.0},
     ]
+    away = [{"epa": 0.25, "drive_yards_penalized": 15.0}, {**RUN, "epa": 0.75, "rushing_yards": 4.0, "drive_yards_penalized": 5.0}]
+    at, rows = dt.datetime(2022, 11, 5), []
+    for play, (team, own) in enumerate([*(("LAR", p) for p in home), *(("OTT", p) for p in away)], 11):
+        where = ("home", "dome", "turf", None, None) if team == "LAR" else ("away", "dome", "turf", 68, 0)
+        rows.append(("2022_09_OTT_LAR_1", 2022, play, at, team, *where, 7 * (play > 13), 3, *{**PLAIN_PLAY, **own}.values()))
     return spark.createDataFrame(rows, PLAY_SCHEMA)
 
 
-def test_four_play_measures(spark):
-    df = four_plays(spark).groupBy("season_year", "game_id", "posteam").agg(*team_game_measures())
-    got = {r["posteam"]: r for r in df.collect()}
-    buf, kc = got["BUF"], got["KC"]
-    assert buf["avg_epa"] == pytest.approx(0.25) and buf["total_epa"] == pytest.approx(0.5)
-    assert buf["success_rate"] == 0.5 and buf["final_home_score"] == 21 and buf["final_away_score"] == 21
-    assert (buf["pass_epa_mean"], buf["pass_yards_avg"], buf["comp_pct"]) == (1.0, 20.0, 1.0)
-    assert (buf["rush_epa_mean"], buf["rush_yards_avg"], buf["td_rate_in_redzone"]) == (-0.5, 7.0, 1.0)
-    assert (buf["pct_plays_over_15yds"], buf["turnover_count"], buf["third_down_success_rate"]) == (0.5, 1.0, 0.5)
-    assert (buf["home_away_flag"], buf["roof_type"], buf["surface"]) == ("home", "indoors", "turf")
-    assert kc["avg_epa"] == pytest.approx(0.2) and kc["penalty_yards_total"] == 15.0
-    assert (kc["pass_epa_mean"], kc["pass_yards_avg"], kc["comp_pct"]) == (pytest.approx(0.2), 15.0, 0.5)
-    assert (kc["pct_plays_over_15yds"], kc["turnover_count"], kc["third_down_success_rate"]) == (0.5, 1.0, 0.5)
+def test_measures_of_a_game(spark):
+    rows = game_plays(spark).groupBy("season_year", "game_id", "posteam").agg(*team_game_measures()).collect()
+    home, away = sorted(rows, key=lambda r: r["posteam"])
+    expected = {
+        "avg_epa": 0.1, "total_epa": 0.5, "success_rate": 0.6, "pct_drives_scored": 0.2, "penalty_yards_total": 15.0, "turnover_count": 2.0,
+        "pass_epa_mean": -0.5, "pass_yards_avg": 22.0, "comp_pct": 0.5, "rush_epa_mean": 0.5, "rush_yards_avg": 6.0, "td_rate_in_redzone": 0.5,
+        "pct_plays_over_15yds": 0.4, "third_down_success_rate": 1 / 3, "final_home_score": 7, "final_away_score": 3}
+    assert {name: home[name] for name in expected} == pytest.approx(expected)
+    assert home["avg_drive_yards_penalized"] is None and home["temp"] is None
+    assert (home["home_away_flag"], home["roof_type"], home["surface"]) == ("home", "dome", "turf")
+    assert (away["avg_epa"], away["avg_drive_yards_penalized"], away["temp"], away["wind"]) == (0.5, 10.0, 68, 0)
+    assert away["third_down_success_rate"] == 0.0
 
 
 def test_all_null_sum_is_zero_and_null_first_value_kept(spark):
-    df = four_plays(spark).withColumn("penalty_yards", F.lit(None).cast("double")).withColumn(
-        "roof", F.when(F.col("play_id") == 1, F.lit(None)).otherwise(F.col("roof")))
-    df = df.withColumn("third_down_converted", F.lit(0.0)).withColumn("third_down_failed", F.lit(0.0))
-    out = {r["posteam"]: r for r in df.groupBy("season_year", "game_id", "posteam")
-           .agg(*team_game_measures()).collect()}
-    assert out["BUF"]["penalty_yards_total"] == 0.0
-    assert out["BUF"]["roof_type"] is None
-    assert out["BUF"]["third_down_success_rate"] == 0.0
+    plays = game_plays(spark).withColumns({"penalty_yards": F.lit(None).cast("double"), "roof": F.when(F.col("play_id") != 11, F.col("roof"))})
+    out = {r["posteam"]: r for r in plays.groupBy("season_year", "game_id", "posteam").agg(*team_game_measures()).collect()}
+    assert out["LAR"]["penalty_yards_total"] == 0.0
+    assert out["LAR"]["roof_type"] is None and out["OTT"]["roof_type"] == "dome"
 
 
 def test_first_value_independent_of_partitioning(spark):
-    df = four_plays(spark)
+    df = game_plays(spark)
     one = df.coalesce(1).groupBy("posteam").agg(*team_game_measures()).orderBy("posteam").collect()
     many = df.repartition(4, "play_id").groupBy("posteam").agg(*team_game_measures()).orderBy("posteam").collect()
     assert one == many

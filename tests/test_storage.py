@@ -41,6 +41,15 @@ def test_write_if_absent(spark):
     assert spark.read.parquet(target).count() == 2
 
 
+def test_a_stopped_write_is_repeated(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), "out")
+    df = spark.createDataFrame([(1, 2), (3, 4)], "a bigint, b bigint")
+    df.limit(1).write.parquet(target)
+    os.remove(os.path.join(target, "_SUCCESS"))  # as if the write had been stopped
+    assert write_if_absent(df, target) is True
+    assert spark.read.parquet(target).count() == 2
+
+
 def test_features_incremental_second_run_skips(spark):
     plays = feat.read_plays(spark, ss.table_path(sf_dir("sf0.001"), "plays"))
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "features")
@@ -90,7 +99,7 @@ def test_ingest_lands_once_and_skips_on_rerun(spark):
     # Made-up URLs, all opened as one local file.
     m = _manifest(spark, [("2019", "https://example.test/a.parquet", t),
                           ("2019", "https://example.test/mirror.parquet", t + dt.timedelta(days=1)),
-                          ("2020", "https://example.test/b.parquet", t)])
+                          (" 20%20 ", "https://example.test/b.parquet", t)])
 
     def open_url(url):
         assert url.startswith("https://example.test/")
@@ -102,9 +111,12 @@ def test_ingest_lands_once_and_skips_on_rerun(spark):
     assert first[("2019", "https://example.test/mirror.parquet")] == "skipped"
     with open(source, "rb") as a, open(os.path.join(landing, "2019_pbp_data.parquet"), "rb") as b:
         assert a.read() == b.read()
-    assert sorted(os.listdir(landing)) == ["2019_pbp_data.parquet", "2020_pbp_data.parquet"]
-    second = {r["status"] for r in feat.ingest_seasons(spark, m, landing, open_url).report.collect()}
+    assert sorted(os.listdir(landing)) == [" 20%20 _pbp_data.parquet", "2019_pbp_data.parquet"]
+    second = {r["status"] for r in feat.ingest_seasons(spark, m, f"file://{landing}", open_url).report.collect()}
     assert second == {"skipped"}
+    elsewhere = tempfile.mkdtemp(prefix="run-")
+    feat.ingest_seasons(spark, m, f"file://{elsewhere}", open_url)
+    assert sorted(os.listdir(elsewhere)) == sorted(os.listdir(landing))
 
 
 def test_features_from_season_files_equal_the_plays_table(spark):
