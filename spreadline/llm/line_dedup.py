@@ -6,8 +6,10 @@ and the others from its end: so many edits leave one of them whole. Each line
 is indexed by its segments, and probed with its substrings at the few places
 to which edits can move a segment. Lines that share a frequent segment meet in
 blocks of bounded size, where a sketch of their letter pairs tells most unlike
-ones apart. The others are compared by their edit distance along a diagonal
-band, whose columns are bit vectors. All of it is DataFrame expressions.
+ones apart. Before that, each of them is compared with the earliest line of its
+segment; most lines of a group of near copies are settled by it and need no
+other partner. Lines are compared by their edit distance along a diagonal band,
+whose columns are bit vectors. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -72,8 +74,35 @@ def _pair_sketch(line: Column) -> Column:
     return F.transform(F.array(F.split(line, "")), bits)[0]
 
 
-def _meeting_pairs(lines: DataFrame, distinct: DataFrame, threshold: int) -> DataFrame:
-    """Hashes (one, other) of different lines that share a segment; all lines within ``threshold`` edits are among them."""
+def _check() -> Column:
+    """A second hash of a line, which makes 128 bits with the first."""
+    return F.xxhash64(F.lit("line"), F.reverse("line")).alias("check")
+
+
+def _near_the_earliest(meeting: DataFrame, sketches: DataFrame, threshold: int) -> DataFrame:
+    """(hash, check) of lines within ``threshold`` edits of the earliest line that shares one of their frequent segments."""
+    crowd = meeting.where(F.col("members") > CROWD).join(sketches.select("hash", "first"), "hash")
+    earliest = crowd.groupBy("key").agg(F.min(F.struct("first", "hash"))["hash"].alias("earliest"))
+    pairs = salted_join(crowd.select("key", "hash"), earliest, ["key"], F.col("hash")).where("hash != earliest").select("hash", "earliest").distinct()
+    sides = [sketches.select(F.col("hash").alias(key), F.struct("length", "line", "hash", "check", "sketch").alias(side)) for key, side in (("hash", "a"), ("earliest", "b"))]
+    met = pairs.join(sides[0], "hash").join(sides[1], "earliest").where(~_unlike(F.col("a"), F.col("b"), threshold)).select(
+        "a.hash", "a.check", F.greatest(F.struct("a.length", "a.line"), F.struct("b.length", "b.line")).alias("longer"),
+        F.least(F.struct("a.length", "a.line"), F.struct("b.length", "b.line")).alias("shorter"))
+    return met.where(within_edits(F.col("longer.line"), F.col("shorter.line"), threshold)).select("hash", "check").distinct()
+
+
+def _unlike(a: Column, b: Column, threshold: int) -> Column:
+    """Whether lengths or sketches show that two lines are more than ``threshold`` edits apart."""
+    differing = [F.bit_count(a["sketch"][half].bitwiseXOR(b["sketch"][half])) for half in ("low", "high")]
+    return (F.abs(a["length"] - b["length"]) > threshold) | (differing[0] + differing[1] > 4 * threshold)
+
+
+def _meeting_pairs(lines: DataFrame, distinct: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
+    """Lines (hash, check) found to be near an earlier one, and pairs of hashes (one, other) left to compare.
+
+    Every line within ``threshold`` edits of an earlier one is among those found,
+    or meets it in a pair.
+    """
     common = F.broadcast(distinct.where(F.col("copies") > MANY_COPIES).select("hash", "first"))
     cut = lines.select(F.xxhash64("line").alias("hash"), "id", "place", "line", F.char_length("line").alias("length")).join(common, "hash", "left").where(
         F.col("first").isNull() | (F.struct("id", "place") == F.col("first"))).withColumn("band", _band_start(F.col("length"), threshold))
@@ -86,20 +115,26 @@ def _meeting_pairs(lines: DataFrame, distinct: DataFrame, threshold: int) -> Dat
     meeting = keys.withColumns({"least": F.min("hash").over(group), "most": F.max("hash").over(group), "members": F.count("*").over(group)}).where(
         "least != most").groupBy("key", "hash", "members").agg(F.max("indexed").alias("indexed")).checkpoint()
     crowded = meeting.where(F.col("members") > CROWD).select("hash").distinct()
-    sketches = lines.select(F.xxhash64("line").alias("hash"), "line").join(crowded, "hash").groupBy("hash").agg(
-        F.first("line").alias("line")).withColumn("length", F.char_length("line")).withColumn("band", _band_start(F.col("length"), threshold)).select(
-        "hash", "length", _pair_sketch(F.col("line")).alias("sketch"), F.filter(own, lambda part: part["indexed"])["key"].alias("segments")).checkpoint()
+    sketches = lines.select(F.xxhash64("line").alias("hash"), "id", "place", "line").join(crowded, "hash").groupBy("hash").agg(
+        F.first("line").alias("line"), F.min(F.struct("id", "place")).alias("first")).withColumn("length", F.char_length("line")).withColumn("band", _band_start(F.col("length"), threshold)).select(
+        "hash", _check(), "first", "line", "length", _pair_sketch(F.col("line")).alias("sketch"), F.filter(own, lambda part: part["indexed"])["key"].alias("segments")).checkpoint()
+
+    found = _near_the_earliest(meeting, sketches, threshold).checkpoint()
+    crowd = sketches.drop("line", "check").join(found.select("hash", F.lit(True).alias("done")), "hash", "left")
 
     parts = F.ceil(F.col("members") / BLOCK_LINES).cast("int")
-    dealt = meeting.join(sketches, "hash", "left").withColumns({
+    dealt = meeting.join(crowd, "hash", "left").withColumns({
         "part": F.pmod(F.xxhash64("hash"), parts).cast("int"), "met": F.explode(F.sequence(F.lit(0), parts - 1))})
     index = dealt.where("indexed").select("key", F.col("part").alias("met"), F.col("met").alias("part"), F.col("hash").alias("other"),
-                                           F.col("sketch").alias("other_sketch"), F.col("segments").alias("other_segments"), F.col("length").alias("other_length"))
-    unlike = (F.abs(F.col("length") - F.col("other_length")) > threshold) | (reduce(Column.__add__, [F.bit_count(F.col("sketch")[x].bitwiseXOR(F.col("other_sketch")[x])) for x in ("low", "high")]) > 4 * threshold)
+                                           F.col("sketch").alias("other_sketch"), F.col("segments").alias("other_segments"), F.col("length").alias("other_length"),
+                                           F.col("first").alias("other_first"), F.col("done").alias("other_done"))
+    unlike = _unlike(F.struct("length", "sketch"), F.struct(F.col("other_length").alias("length"), F.col("other_sketch").alias("sketch")), threshold)
+    # The later line of a pair is all that a pair can settle.
+    settled = F.when(F.col("first") > F.col("other_first"), F.col("done")).when(F.col("first") < F.col("other_first"), F.col("other_done"))
     # Lines with several equal segments meet at the first of them only.
     first_equal = F.coalesce(*[F.when(F.get("segments", F.lit(k)) == F.get("other_segments", F.lit(k)), F.get("segments", F.lit(k))) for k in range(threshold + 1)])
-    return dealt.join(index, ["key", "part", "met"]).where("hash != other and (not indexed or other < hash)").where(
-        ~F.coalesce(unlike, F.lit(False)) & F.coalesce(first_equal == F.col("key"), F.lit(True))).select(
+    return found, dealt.join(index, ["key", "part", "met"]).where("hash != other and (not indexed or other < hash)").where(
+        ~F.coalesce(settled, F.lit(False)) & ~F.coalesce(unlike, F.lit(False)) & F.coalesce(first_equal == F.col("key"), F.lit(True))).select(
         F.greatest("hash", "other").alias("one"), F.least("hash", "other").alias("other")).distinct()
 
 
@@ -183,13 +218,14 @@ def remove_repeated_lines(documents: DataFrame, threshold: int = 4, id_column: s
     with 0 lines; earlier columns of the added names are replaced.
     """
     checkpoint_dir(documents.sparkSession)
-    line_hash = [F.xxhash64("line").alias("hash"), F.xxhash64(F.lit("line"), F.reverse("line")).alias("check")]
+    line_hash = [F.xxhash64("line").alias("hash"), _check()]
     lines = documents.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("place", "line")).where(
         F.char_length("line") >= MIN_CHARS)
     places = lines.select("id", "place", *line_hash).checkpoint()
     distinct = places.groupBy("hash", "check").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("copies"))
 
-    pairs = _meeting_pairs(lines, distinct, threshold).checkpoint()
+    found, pairs = _meeting_pairs(lines, distinct, threshold)
+    pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("hash")).distinct().checkpoint()
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
@@ -204,7 +240,7 @@ def remove_repeated_lines(documents: DataFrame, threshold: int = 4, id_column: s
         F.greatest("a", "b").alias("longer"), F.least("a", "b").alias("shorter"))
     near = ordered.where(within_edits(F.col("longer.line"), F.col("shorter.line"), threshold)).select(
         F.when(F.col("longer.first") > F.col("shorter.first"), F.col("longer")).otherwise(F.col("shorter")).alias("later")).select(
-        "later.hash", "later.check").distinct().withColumn("near", F.lit(True))
+        "later.hash", "later.check").unionByName(found).distinct().withColumn("near", F.lit(True))
 
     repeated = distinct.join(near, ["hash", "check"], "left").where("near or copies > 1").select("hash", "check", "first", F.coalesce("near", F.lit(False)).alias("near"))
     removed = salted_join(places, repeated, ["hash", "check"], F.struct("id", "place")).where(

@@ -28,6 +28,8 @@ from spreadline.llm.arrays import slices
 from spreadline.llm.pretokens import WordIds, word_batches
 
 MARK = "▁"
+#: Bytes of text, or ids, that a task works on at once; each takes some hundred bytes of memory meanwhile.
+SLICE = 1 << 17
 
 
 class PieceModel:
@@ -43,6 +45,8 @@ class PieceModel:
         plain = [i for i in every if not (self.processor.is_byte(i) or self.processor.is_control(i) or self.processor.is_unknown(i) or self.processor.is_unused(i))]
         self.ids = {pieces[i]: i for i in plain}
         self.rank = {pieces[i]: -self.processor.get_score(i) for i in plain}
+        if not all(float(rank).is_integer() for rank in self.rank.values()):  # merges are numbered, unigrams have log probabilities
+            raise ValueError("only models trained by merges are supported, not unigram models")
         if any(MARK in p.lstrip(MARK) for p in self.ids) or self.processor.normalize("A  b") != f"{MARK}A{MARK}{MARK}b":
             raise ValueError("only models that keep texts as they are and begin words with a mark are supported")
         #: Characters that no longer piece holds; nothing merges across them.
@@ -59,14 +63,6 @@ class PieceModel:
         self.reach: dict[str, int] = {}
         for piece in self.parts:
             self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 0))
-        self.text = [MARK.encode() if p == MARK else p.encode() for p in pieces]
-        for b, i in enumerate(self.byte_ids):
-            self.text[i] = bytes([b])
-        for i in set(every) - set(plain) - set(self.byte_ids.tolist()):
-            self.text[i] = b""
-        self.text = [t.replace(MARK.encode(), b" ") for t in self.text]
-        self.text_at = np.concatenate([[0], np.cumsum([len(t) for t in self.text])])
-        self.text_bytes = np.frombuffer(b"".join(self.text), np.uint8)
 
     def merge(self, word: str, merges: list[tuple[str, str]] | None = None) -> list[str]:
         """The pieces of a word by merging the best-ranked neighbours, leftmost first, until none merge."""
@@ -176,6 +172,24 @@ class PieceModel:
         inside[border] = False
         return starts[inside[starts]], ends[inside[starts]]
 
+
+class PieceTexts:
+    """The text of each piece, which is all that decoding needs."""
+
+    def __init__(self, model: bytes):
+        import sentencepiece
+
+        known = sentencepiece.SentencePieceProcessor(model_proto=model)
+        text = []
+        for i in range(known.get_piece_size()):
+            piece = known.id_to_piece(i)
+            if known.is_byte(i):
+                text.append(bytes([int(piece[3:-1], 16)]))
+            else:
+                text.append(b"" if known.is_control(i) or known.is_unknown(i) or known.is_unused(i) else piece.replace(MARK, " ").encode())
+        self.text_at = np.concatenate([[0], np.cumsum([len(t) for t in text])])
+        self.text_bytes = np.frombuffer(b"".join(text), np.uint8)
+
     def decode(self, ids: np.ndarray, at: np.ndarray) -> list[str]:
         """Texts of ragged id rows. The blank that encoding put in front goes."""
         size = np.diff(self.text_at)[ids]
@@ -184,6 +198,11 @@ class PieceModel:
         return [data[a:b].decode("utf-8", "replace")[1:] for a, b in zip(done[at[:-1]], done[at[1:]])]
 
 
+@lru_cache(maxsize=1)
+def _piece_texts(model: bytes) -> PieceTexts:
+    return PieceTexts(model)
+
+
 @lru_cache(maxsize=1)
 def _model(model: bytes) -> tuple[PieceModel, WordIds]:
     """Shared by all tasks of a Python worker, so that words stay known."""
@@ -204,7 +223,7 @@ def encode_pieces(documents: DataFrame, model: bytes, text_column: str = "text",
         pieces, words = _model(model)
         for batch in batches:
             texts = batch.column(text_column).fill_null("")
-            for first, end in slices(np.asarray(pc.binary_length(texts))):
+            for first, end in slices(np.asarray(pc.binary_length(texts)), SLICE):
                 own = [MARK + t.replace(" ", MARK) if t else "" for t in texts.slice(first, end - first).to_pylist()]
                 for a, b, joined, starts, ends, hashes, at in word_batches(pa.array(own, pa.string()), pieces.cut):
                     ids, done = words.get(joined, starts, ends, hashes)
@@ -219,11 +238,11 @@ def decode_pieces(documents: DataFrame, model: bytes, pieces_column: str = "piec
     documents = documents.drop(text_column)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, _ = _model(model)
+        pieces = _piece_texts(model)
         for batch in batches:
             column = batch.column(pieces_column)
             sizes = np.array(column.value_lengths().fill_null(0))
-            for first, end in slices(sizes):
+            for first, end in slices(sizes, SLICE):
                 at = np.concatenate([[0], np.cumsum(sizes[first:end])])
                 texts = pieces.decode(column.slice(first, end - first).flatten().to_numpy(), at)
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, pa.array(texts, pa.string())], [*batch.schema.names, text_column])
