@@ -33,7 +33,7 @@ CROWD = 50
 #: About how many lines of either side meet in one block.
 BLOCK_LINES = 1_000
 #: Letters whose counts tell most unlike lines apart; each edit changes two counts by one at most.
-COUNTED = "etaoinsr"
+COUNTED = "etaoinsrdlucmhgpbfvwzq. "
 
 
 def _band_start(length: Column, threshold: int) -> Column:
