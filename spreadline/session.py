@@ -9,6 +9,7 @@ a ``_checkpoints`` folder.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 
@@ -70,6 +71,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files that no DataFrame needs any more.
+
+    It does so whenever the driver collects garbage, which can take half an
+    hour. A job that has saved a large intermediate result needn't wait.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def dataset_tag(path: str) -> str:
     """Short stable tag of an input location, used to keep outputs of different inputs apart."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
