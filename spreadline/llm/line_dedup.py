@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadline.llm.salting import salted_join
-from spreadline.session import checkpoint_dir
+from spreadline.session import checkpoint_dir, free_shuffles
 
 #: Shorter lines (headings, list marks, single words) repeat by nature and stay.
 MIN_CHARS = 20
@@ -114,6 +114,7 @@ def _meeting_pairs(lines: DataFrame, distinct: DataFrame, threshold: int) -> tup
     group = Window.partitionBy("key")
     meeting = keys.withColumns({"least": F.min("hash").over(group), "most": F.max("hash").over(group), "members": F.count("*").over(group)}).where(
         "least != most").groupBy("key", "hash", "members").agg(F.max("indexed").alias("indexed")).checkpoint()
+    free_shuffles(lines.sparkSession)
     crowded = meeting.where(F.col("members") > CROWD).select("hash").distinct()
     sketches = lines.select(F.xxhash64("line").alias("hash"), "id", "place", "line").join(crowded, "hash").groupBy("hash").agg(
         F.first("line").alias("line"), F.min(F.struct("id", "place")).alias("first")).withColumn("length", F.char_length("line")).withColumn("band", _band_start(F.col("length"), threshold)).select(
@@ -226,6 +227,7 @@ def remove_repeated_lines(documents: DataFrame, threshold: int = 4, id_column: s
 
     found, pairs = _meeting_pairs(lines, distinct, threshold)
     pairs = pairs.checkpoint()
+    free_shuffles(documents.sparkSession)
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("hash")).distinct().checkpoint()
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
@@ -244,7 +246,7 @@ def remove_repeated_lines(documents: DataFrame, threshold: int = 4, id_column: s
 
     repeated = distinct.join(near, ["hash", "check"], "left").where("near or copies > 1").select("hash", "check", "first", F.coalesce("near", F.lit(False)).alias("near"))
     removed = salted_join(places, repeated, ["hash", "check"], F.struct("id", "place")).where(
-        F.col("near") | (F.struct("id", "place") != F.col("first"))).groupBy(F.col("id").alias("_id")).agg(F.collect_set("place").alias("_removed"))
+        F.col("near") | (F.struct("id", "place") != F.col("first"))).groupBy(F.col("id").alias("_id")).agg(F.collect_set("place").alias("_removed")).checkpoint()
     documents = documents.drop("n_lines", "n_removed").join(removed, F.col(id_column) == F.col("_id"), "left")
     parts = F.split(text_column, "\n")
     kept = F.concat_ws("\n", F.filter(parts, lambda line, place: ~F.array_contains("_removed", place)))

@@ -31,7 +31,7 @@ from spreadline.llm.arrays import BLANK_SEPARATED, list_array, mix64, row_number
 from spreadline.llm.bit_table import bit_table, may_hold
 from spreadline.llm.components import connected_components
 from spreadline.llm.pair_blocks import BLOCK_COLUMNS, dealt_into_blocks, groups, smallest_linked
-from spreadline.session import checkpoint_dir
+from spreadline.session import checkpoint_dir, free_shuffles
 
 #: Sizes within a band differ by this factor at most.
 BAND_RATIO = 1.25
@@ -272,6 +272,7 @@ def near_duplicate_texts(documents: DataFrame, width: int = 5, percent: int = 80
     classes = sets.where("size > 0").groupBy(*key).agg(F.min("id").alias("first"))
     candidates = connected_components(_candidate_links(texts, width, percent)).join(
         classes.select(F.col("first").alias("node"), "size"), "node").checkpoint()
+    free_shuffles(documents.sparkSession)
     wanted = bit_table(candidates.select("node"))
 
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
