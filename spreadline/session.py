@@ -9,14 +9,14 @@ a ``_checkpoints`` folder.
 
 from __future__ import annotations
 
-import gc
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORKSPACE_CONF = "spark.spreadline.workspace"
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(app_name: str = "spreadline", cores: int | str = "*", **conf: str) -> SparkSession:
@@ -71,14 +71,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files that no DataFrame needs any more.
+def saved(df: DataFrame) -> DataFrame:
+    """Checkpoint a table, and delete the shuffle files that it was made with.
 
-    It does so whenever the driver collects garbage, which can take half an
-    hour. A job that has saved a large intermediate result needn't wait.
+    Spark would keep them until the driver happens to collect garbage.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    spark = df.sparkSession
+    before = spark.conf.get(CLEANUP_CONF, None)
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        return df.select("*").checkpoint()  # the setting counts for tables defined from here on
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP_CONF)
+        else:
+            spark.conf.set(CLEANUP_CONF, before)
 
 
 def dataset_tag(path: str) -> str:
