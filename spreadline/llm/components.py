@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadline.llm.salting import salted_join
-from spreadline.session import checkpoint_dir
+from spreadline.session import checkpoint_dir, saved
 
 
 def _hand_over_larger(links: DataFrame) -> DataFrame:
@@ -45,9 +45,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     checkpoint_dir(links.sparkSession)
     a, b = links.columns[:2]
-    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), F.col(a).isNotNull() & F.col(b).isNotNull()).toDF(
-        "a", "b", "whole").where("whole and a != b").select("a", "b").distinct().checkpoint()
+    links = saved(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), F.col(a).isNotNull() & F.col(b).isNotNull()).toDF(
+        "a", "b", "whole").where("whole and a != b").select("a", "b").distinct())
     while not _is_settled(links):
-        links = _join_smaller(_hand_over_larger(links)).distinct().checkpoint()
+        links = saved(_join_smaller(_hand_over_larger(links)).distinct())
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadline.llm.salting import salted_join
-from spreadline.session import checkpoint_dir, free_shuffles
+from spreadline.session import checkpoint_dir, saved
 
 #: Shorter lines (headings, list marks, single words) repeat by nature and stay.
 MIN_CHARS = 20
@@ -112,15 +112,14 @@ def _meeting_pairs(lines: DataFrame, distinct: DataFrame, threshold: int) -> tup
     keys = cut.select("hash", F.explode(F.when(F.col("below").isNull(), own).otherwise(F.concat(own, below))).alias("part")).select("hash", "part.*")
 
     group = Window.partitionBy("key")
-    meeting = keys.withColumns({"least": F.min("hash").over(group), "most": F.max("hash").over(group), "members": F.count("*").over(group)}).where(
-        "least != most").groupBy("key", "hash", "members").agg(F.max("indexed").alias("indexed")).checkpoint()
-    free_shuffles(lines.sparkSession)
+    meeting = saved(keys.withColumns({"least": F.min("hash").over(group), "most": F.max("hash").over(group), "members": F.count("*").over(group)}).where(
+        "least != most").groupBy("key", "hash", "members").agg(F.max("indexed").alias("indexed")))
     crowded = meeting.where(F.col("members") > CROWD).select("hash").distinct()
-    sketches = lines.select(F.xxhash64("line").alias("hash"), "id", "place", "line").join(crowded, "hash").groupBy("hash").agg(
+    sketches = saved(lines.select(F.xxhash64("line").alias("hash"), "id", "place", "line").join(crowded, "hash").groupBy("hash").agg(
         F.first("line").alias("line"), F.min(F.struct("id", "place")).alias("first")).withColumn("length", F.char_length("line")).withColumn("band", _band_start(F.col("length"), threshold)).select(
-        "hash", _check(), "first", "line", "length", _pair_sketch(F.col("line")).alias("sketch"), F.filter(own, lambda part: part["indexed"])["key"].alias("segments")).checkpoint()
+        "hash", _check(), "first", "line", "length", _pair_sketch(F.col("line")).alias("sketch"), F.filter(own, lambda part: part["indexed"])["key"].alias("segments")))
 
-    found = _near_the_earliest(meeting, sketches, threshold).checkpoint()
+    found = saved(_near_the_earliest(meeting, sketches, threshold))
     crowd = sketches.drop("line", "check").join(found.select("hash", F.lit(True).alias("done")), "hash", "left")
 
     parts = F.ceil(F.col("members") / BLOCK_LINES).cast("int")
@@ -222,19 +221,18 @@ def remove_repeated_lines(documents: DataFrame, threshold: int = 4, id_column: s
     line_hash = [F.xxhash64("line").alias("hash"), _check()]
     lines = documents.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("place", "line")).where(
         F.char_length("line") >= MIN_CHARS)
-    places = lines.select("id", "place", *line_hash).checkpoint()
+    places = saved(lines.select("id", "place", *line_hash))
     distinct = places.groupBy("hash", "check").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("copies"))
 
     found, pairs = _meeting_pairs(lines, distinct, threshold)
-    pairs = pairs.checkpoint()
-    free_shuffles(documents.sparkSession)
-    wanted = pairs.select(F.explode(F.array("one", "other")).alias("hash")).distinct().checkpoint()
+    pairs = saved(pairs)
+    wanted = saved(pairs.select(F.explode(F.array("one", "other")).alias("hash")).distinct())
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
     texts = lines.select(*line_hash, "id", "place", "line").join(wanted, "hash").groupBy("hash", "check").agg(
         F.first("line").alias("line"), F.min(F.struct("id", "place")).alias("first"))
     counts = F.array(*[F.char_length(F.replace(F.col("line"), F.lit(letter), F.lit(""))) - F.col("length") for letter in COUNTED])
-    texts = texts.withColumn("length", F.char_length("line")).withColumn("counts", counts).checkpoint()
+    texts = saved(texts.withColumn("length", F.char_length("line")).withColumn("counts", counts))
     apart = reduce(Column.__add__, [F.abs(F.col("a.counts")[k] - F.col("b.counts")[k]) for k in range(len(COUNTED))])
     sides = [texts.select(F.col("hash").alias(side), F.struct("length", "line", "first", "hash", "check", "counts").alias(name)) for side, name in (("one", "a"), ("other", "b"))]
     ordered = pairs.join(sides[0], "one").join(sides[1], "other").where(
@@ -245,8 +243,8 @@ def remove_repeated_lines(documents: DataFrame, threshold: int = 4, id_column: s
         "later.hash", "later.check").unionByName(found).distinct().withColumn("near", F.lit(True))
 
     repeated = distinct.join(near, ["hash", "check"], "left").where("near or copies > 1").select("hash", "check", "first", F.coalesce("near", F.lit(False)).alias("near"))
-    removed = salted_join(places, repeated, ["hash", "check"], F.struct("id", "place")).where(
-        F.col("near") | (F.struct("id", "place") != F.col("first"))).groupBy(F.col("id").alias("_id")).agg(F.collect_set("place").alias("_removed")).checkpoint()
+    removed = saved(salted_join(places, repeated, ["hash", "check"], F.struct("id", "place")).where(
+        F.col("near") | (F.struct("id", "place") != F.col("first"))).groupBy(F.col("id").alias("_id")).agg(F.collect_set("place").alias("_removed")))
     documents = documents.drop("n_lines", "n_removed").join(removed, F.col(id_column) == F.col("_id"), "left")
     parts = F.split(text_column, "\n")
     kept = F.concat_ws("\n", F.filter(parts, lambda line, place: ~F.array_contains("_removed", place)))

@@ -31,7 +31,7 @@ from spreadline.llm.arrays import BLANK_SEPARATED, list_array, mix64, row_number
 from spreadline.llm.bit_table import bit_table, may_hold
 from spreadline.llm.components import connected_components
 from spreadline.llm.pair_blocks import BLOCK_COLUMNS, dealt_into_blocks, groups, smallest_linked
-from spreadline.session import checkpoint_dir, free_shuffles
+from spreadline.session import checkpoint_dir, saved
 
 #: Sizes within a band differ by this factor at most.
 BAND_RATIO = 1.25
@@ -267,12 +267,11 @@ def near_duplicate_texts(documents: DataFrame, width: int = 5, percent: int = 80
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(first, end - first), pa.array(np.diff(pointers)), *prints], ["id", "size", "print_a", "print_b"])
 
-    sets = texts.mapInArrow(sized, "id long, size long, print_a long, print_b long").checkpoint()
+    sets = saved(texts.mapInArrow(sized, "id long, size long, print_a long, print_b long"))
     key = ["size", "print_a", "print_b"]
     classes = sets.where("size > 0").groupBy(*key).agg(F.min("id").alias("first"))
-    candidates = connected_components(_candidate_links(texts, width, percent)).join(
-        classes.select(F.col("first").alias("node"), "size"), "node").checkpoint()
-    free_shuffles(documents.sparkSession)
+    candidates = saved(connected_components(_candidate_links(texts, width, percent)).join(
+        classes.select(F.col("first").alias("node"), "size"), "node"))
     wanted = bit_table(candidates.select("node"))
 
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
