@@ -42,7 +42,7 @@ FEW_KEY_COST = 2
 #: Keys that a task holds at once to merge equal ones.
 HELD_KEYS = 2_000_000
 #: Shingles in one part of a comparison block; each text counts TEXT_WEIGHT more.
-PART_SHINGLES = 200_000
+PART_SHINGLES = 600_000
 TEXT_WEIGHT = 1_500
 
 
