@@ -12,25 +12,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_COLUMNS = ["block_group", "block_i", "block_j"]
 
 
-def dealt_into_blocks(members: DataFrame, group: str, member: str, weight: Column, limit: int) -> DataFrame:
+def dealt_into_blocks(members: DataFrame, group: str, member: str, weights: DataFrame, limit: int) -> DataFrame:
     """One row per member and block, sorted by block within each partition.
 
-    ``weight`` is what a member adds to a part and ``limit`` about what a part
-    may hold. Adds BLOCK_COLUMNS and ``part``, the part that the row is of.
+    ``weights`` has a row per member with its group and ``weight``, what it adds
+    to a part; a part holds about ``limit``. Only groups of several parts are
+    looked up, and there is at most one per ``limit``, so they are broadcast and
+    members move once. Adds BLOCK_COLUMNS and ``part``, the part that the row is of.
     """
-    parts = members.groupBy(group).agg(F.ceil(F.sum(weight) / F.lit(limit)).alias("parts"), F.count("*").alias("members"))
-    parts = parts.where("members > 1").select(F.col(group).alias("block_group"), F.greatest("parts", F.lit(1)).cast("int").alias("parts"))
-    met = members.join(parts, F.col(group) == F.col("block_group")).withColumn(
-        "part", F.pmod(F.xxhash64(member), F.col("parts")).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    met = met.withColumns({"block_i": F.least("part", "other"), "block_j": F.greatest("part", "other")})
-    return met.drop("parts", "other").repartition(*BLOCK_COLUMNS).sortWithinPartitions(*BLOCK_COLUMNS)
+    parts = weights.groupBy(F.col(group).alias("_group")).agg(F.ceil(F.sum("weight") / F.lit(limit)).cast("int").alias("_parts")).where("_parts > 1")
+    met = members.join(F.broadcast(parts), F.col(group) == F.col("_group"), "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+    met = met.withColumn("part", F.pmod(F.xxhash64(member), F.col("_parts")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    met = met.withColumns({"block_group": F.col(group), "block_i": F.least("part", "other"), "block_j": F.greatest("part", "other")})
+    return met.drop("_group", "_parts", "other").repartition(*BLOCK_COLUMNS).sortWithinPartitions(*BLOCK_COLUMNS)
 
 
 def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

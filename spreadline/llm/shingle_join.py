@@ -282,7 +282,8 @@ def near_duplicate_texts(documents: DataFrame, width: int = 5, percent: int = 80
                     [batch.column("id").slice(first, end - first), list_array(shingles.view(np.int64), pointers)], ["node", "shingles"])
 
     members = candidates.join(texts.mapInArrow(drawn, "node long, shingles array<long>"), "node").withColumnRenamed("node", "id")
-    blocks = dealt_into_blocks(members, "component", "id", F.col("size") + TEXT_WEIGHT, PART_SHINGLES)
+    weights = candidates.select("component", (F.col("size") + TEXT_WEIGHT).alias("weight"))
+    blocks = dealt_into_blocks(members, "component", "id", weights, PART_SHINGLES)
     links = blocks.mapInArrow(lambda batches: _links_in_blocks(batches, percent), "a long, b long")
     grouped = classes.join(connected_components(links).withColumnRenamed("node", "first"), "first", "left").select(
         *key, F.coalesce("component", "first").alias("component"))

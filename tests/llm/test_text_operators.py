@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spreadline.llm import line_dedup, shingle_join
 from spreadline.llm.components import connected_components
 from spreadline.llm.decontaminate import benchmark_hits
+from spreadline.llm import vectors
 from spreadline.llm.jobs import texts_without_repeated_lines
 from spreadline.llm.line_dedup import remove_repeated_lines, within_edits
 from spreadline.llm.quality import score_quality
@@ -108,6 +109,23 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert got == expected | {i: (0, i, True) for i, *_ in odd}
 
 
+def test_many_vectors_around_few_centres_are_hardly_copied_to_be_compared(spark, monkeypatch):
+    draw, dealt = np.random.default_rng(5), []
+    centres = draw.normal(size=(3, 8))
+    rows = [(i, (centres[i % 3] + draw.normal(size=8) * 0.2).tolist(), 1) for i in range(3000)]
+
+    with monkeypatch.context() as patched:
+        dealt_into_blocks = vectors.dealt_into_blocks
+        patched.setattr(vectors, "dealt_into_blocks", lambda *arguments: dealt.append(dealt_into_blocks(*arguments)) or dealt[-1])
+        got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    assert dealt[0].count() < 2 * len(rows)
+    unit = np.array([np.float32(v) for _, v, _ in rows], np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    low = roots(range(3000), [(int(a), int(b)) for a, b in zip(*np.nonzero(np.triu(linked, 1)))])
+    assert got == {i: (int(n) - 1, low[i]) for i, n in enumerate(linked.sum(axis=1))}
+
+
 def test_benchmark_hits_equal_brute_force(spark, texts):
     frame, rows = texts
     items = [(k, rows[k * 7][:150]) for k in range(10)] + [(50, "word"), (51, None), (52, ""), (53, "a b"), (10, rows[70])]
