@@ -18,19 +18,22 @@ from pyspark.sql import functions as F
 BLOCK_COLUMNS = ["block_group", "block_i", "block_j"]
 
 
-def dealt_into_blocks(members: DataFrame, group: str, member: str, weights: DataFrame, limit: int) -> DataFrame:
+def dealt_into_blocks(members: DataFrame, group: str, member: str, weights: DataFrame, limit: int, turn: int = 0, turns: int = 1) -> DataFrame:
     """One row per member and block, sorted by block within each partition.
 
     ``weights`` has a row per member with its group and ``weight``, what it adds
     to a part; a part holds about ``limit``. Only groups of several parts are
     looked up, and there is at most one per ``limit``, so they are broadcast and
-    members move once. Adds BLOCK_COLUMNS and ``part``, the part that the row is of.
+    members move once. With several ``turns`` only the blocks of one are dealt.
+    Adds BLOCK_COLUMNS and ``part``, the part that the row is of.
     """
     parts = weights.groupBy(F.col(group).alias("_group")).agg(F.ceil(F.sum("weight") / F.lit(limit)).cast("int").alias("_parts")).where("_parts > 1")
     met = members.join(F.broadcast(parts), F.col(group) == F.col("_group"), "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
     met = met.withColumn("part", F.pmod(F.xxhash64(member), F.col("_parts")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
     met = met.withColumns({"block_group": F.col(group), "block_i": F.least("part", "other"), "block_j": F.greatest("part", "other")})
+    if turns > 1:
+        met = met.where(F.pmod(F.col("block_i") + F.col("block_j"), F.lit(turns)) == turn)
     return met.drop("_group", "_parts", "other").repartition(*BLOCK_COLUMNS).sortWithinPartitions(*BLOCK_COLUMNS)
 
 

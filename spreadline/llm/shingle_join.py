@@ -27,10 +27,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadline.llm.arrays import BLANK_SEPARATED, list_array, mix64, row_numbers, word_slices
+from spreadline.llm.arrays import BLANK_SEPARATED, mix64, row_numbers, word_slices
 from spreadline.llm.bit_table import bit_table, may_hold
 from spreadline.llm.components import connected_components
 from spreadline.llm.pair_blocks import BLOCK_COLUMNS, dealt_into_blocks, groups, smallest_linked
+from spreadline.llm.salting import salted_join
 from spreadline.session import checkpoint_dir, saved
 
 #: Sizes within a band differ by this factor at most.
@@ -43,7 +44,7 @@ FEW_KEY_COST = 2
 HELD_KEYS = 2_000_000
 #: Shingles in one part of a comparison block; each text counts TEXT_WEIGHT more.
 PART_SHINGLES = 600_000
-TEXT_WEIGHT = 1_500
+TEXT_WEIGHT = 500
 
 
 @lru_cache(maxsize=None)
@@ -217,33 +218,43 @@ def _common(values: np.ndarray, row: np.ndarray, a: np.ndarray, b: np.ndarray) -
     shared = np.bincount(number)[number] > 1
     row, number = row[shared], np.unique(number[shared], return_inverse=True)[1]
     out = np.zeros((len(a), len(b)), np.float64)
-    for start in range(0, int(number[-1]) + 1 if len(number) else 0, 8192):
-        here = slice(*np.searchsorted(number, [start, start + 8192]))
+    for start in range(0, int(number[-1]) + 1 if len(number) else 0, 4096):
+        here = slice(*np.searchsorted(number, [start, start + 4096]))
         grid = np.zeros((len(a) + len(b) if a is not b else len(a), number[here][-1] - start + 1), np.float32)
         grid[row[here], number[here] - start] = 1
         out += grid[:len(a)] @ grid[-len(b):].T
     return out
 
 
-def _links_in_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _links_in_blocks(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for block in groups(batches, BLOCK_COLUMNS):
         i, j = block.column("block_i")[0].as_py(), block.column("block_j")[0].as_py()
         block = block.take(pa.array(np.argsort(block.column("part").to_numpy(), kind="stable"))).combine_chunks()
         ids, part = block.column("id").to_numpy(), block.column("part").to_numpy()
-        sets = block.column("shingles").combine_chunks()
-        size = np.diff(sets.offsets.to_numpy())
+        found = [(shingles, np.diff(pointers)) for _, _, shingles, pointers in shingle_sets(block.column("text").combine_chunks(), width)]
+        shingles, size = (np.concatenate(x) for x in zip(*found))
         rows = np.arange(len(ids))
         a = rows[part == i]
         b = a if i == j else rows[part == j]
         if not len(a) or not len(b):
             continue
-        common = _common(sets.flatten().to_numpy(), np.repeat(rows, size), a, b)
+        common = _common(shingles, np.repeat(rows, size), a, b)
         linked = 100 * common >= percent * (size[a][:, None] + size[b][None, :] - common)
         low_a, low_b = smallest_linked(linked, ids[a], ids[b])
         found, low = np.concatenate([ids[a], ids[b]]), np.concatenate([low_a, low_b])
         yield pa.RecordBatch.from_arrays([pa.array(found[found != low]), pa.array(low[found != low])], ["a", "b"])
 
 
+def _turns(candidates: DataFrame, sets: DataFrame) -> int:
+    """In how many turns to compare, so that copies for the blocks of one take about the space of all texts.
+
+    A large group is copied once for each of its parts. The files of a turn are deleted before the next one.
+    """
+    found = candidates.groupBy("component").agg(F.sum("size").alias("size"), F.ceil(F.sum(F.col("size") + TEXT_WEIGHT) / PART_SHINGLES).alias("parts"))
+    copied, whole = found.agg(F.sum(F.col("size") * F.col("parts"))).first()[0] or 0, sets.agg(F.sum("size")).first()[0] or 1
+    return max(1, math.ceil(copied / whole))
+
+
 def near_duplicate_texts(documents: DataFrame, width: int = 5, percent: int = 80,
                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group texts whose sets of word n-grams have a Jaccard similarity of at least ``percent`` / 100.
@@ -270,21 +281,27 @@ def near_duplicate_texts(documents: DataFrame, width: int = 5, percent: int = 80
     sets = saved(texts.mapInArrow(sized, "id long, size long, print_a long, print_b long"))
     key = ["size", "print_a", "print_b"]
     classes = sets.where("size > 0").groupBy(*key).agg(F.min("id").alias("first"))
-    candidates = saved(connected_components(_candidate_links(texts, width, percent)).join(
-        classes.select(F.col("first").alias("node"), "size"), "node"))
+    found = connected_components(_candidate_links(texts, width, percent)).join(classes.select(F.col("first").alias("node"), "size"), "node")
+    several = found.groupBy("component").count().where("count > 1").select("component")
+    candidates = saved(salted_join(found, several, ["component"], F.col("node")))
     wanted = bit_table(candidates.select("node"))
 
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(may_hold(wanted, batch.column("id").to_numpy())))
-            for first, end, shingles, pointers in shingle_sets(batch.column("text"), width):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(first, end - first), list_array(shingles.view(np.int64), pointers)], ["node", "shingles"])
+            yield batch.filter(pa.array(may_hold(wanted, batch.column("node").to_numpy())))
 
-    members = candidates.join(texts.mapInArrow(drawn, "node long, shingles array<long>"), "node").withColumnRenamed("node", "id")
+    # Texts are moved, not their shingles, which take several times the space.
+    members = candidates.join(texts.withColumnRenamed("id", "node").mapInArrow(drawn, "node long, text string"), "node").withColumnRenamed("node", "id")
     weights = candidates.select("component", (F.col("size") + TEXT_WEIGHT).alias("weight"))
-    blocks = dealt_into_blocks(members, "component", "id", weights, PART_SHINGLES)
-    links = blocks.mapInArrow(lambda batches: _links_in_blocks(batches, percent), "a long, b long")
+    turns = _turns(candidates, sets)
+    if turns > 1:
+        members = saved(members)
+    links = None
+    for turn in range(turns):
+        blocks = dealt_into_blocks(members, "component", "id", weights, PART_SHINGLES, turn, turns)
+        found = blocks.mapInArrow(lambda batches: _links_in_blocks(batches, width, percent), "a long, b long")
+        found = saved(found) if turns > 1 else found
+        links = found if links is None else links.unionByName(found)
     grouped = classes.join(connected_components(links).withColumnRenamed("node", "first"), "first", "left").select(
         *key, F.coalesce("component", "first").alias("component"))
     return sets.join(grouped, key, "left").select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spreadline.llm import line_dedup, shingle_join
 from spreadline.llm.components import connected_components
 from spreadline.llm.decontaminate import benchmark_hits
-from spreadline.llm import vectors
+from spreadline.llm import shingle_join, vectors
 from spreadline.llm.jobs import texts_without_repeated_lines
 from spreadline.llm.line_dedup import remove_repeated_lines, within_edits
 from spreadline.llm.quality import score_quality
@@ -126,6 +126,18 @@ def test_many_vectors_around_few_centres_are_hardly_copied_to_be_compared(spark,
     assert got == {i: (int(n) - 1, low[i]) for i, n in enumerate(linked.sum(axis=1))}
 
 
+def test_large_groups_of_similar_texts_are_compared_in_turns(spark, monkeypatch):
+    draw, turns = random.Random(8), []
+    words = [f"w{k}" for k in range(300)]
+    rows = [(i, " ".join(w if draw.random() > 0.02 else "other" for w in words[:60 + i % 5])) for i in range(300)]
+    plain, deal = near_duplicate_texts(frame := spark.createDataFrame(rows, "doc_id long, text string")), shingle_join.dealt_into_blocks
+    monkeypatch.setattr(shingle_join, "PART_SHINGLES", 20_000)
+    monkeypatch.setattr(shingle_join, "dealt_into_blocks", lambda *arguments: turns.append(deal(*arguments)) or turns[-1])
+    got = near_duplicate_texts(frame)
+    assert sorted(got.collect()) == sorted(plain.collect())
+    assert len(turns) > 1 and all(turn.count() < 2 * len(rows) for turn in turns)
+
+
 def test_benchmark_hits_equal_brute_force(spark, texts):
     frame, rows = texts
     items = [(k, rows[k * 7][:150]) for k in range(10)] + [(50, "word"), (51, None), (52, ""), (53, "a b"), (10, rows[70])]
