@@ -2,9 +2,11 @@
 
 The Bradley-Terry model takes a better text to win against a worse one with a
 probability of sigmoid(score difference). Scores are linear in features of
-style, so fitting is a logistic regression on feature differences. A score
-alone has no zero point: the cut lies at the quantile of the training scores
-that best parts good from bad.
+style, so fitting is a logistic regression on feature differences. Every good
+text is paired with every bad one: texts of about the same score meet the same
+opponents alike, so Spark sums their features by score and only those sums are
+paired. A score alone has no zero point: the cut lies where the scores of all
+labelled texts best part good from bad.
 """
 
 from __future__ import annotations
@@ -14,16 +16,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from spreadline.llm.arrays import BLANK_SEPARATED, hash_ranges, row_numbers, word_spans
-from spreadline.llm.labelled import TRAINING_ROWS, is_held_out, training_texts
+from spreadline.llm.labelled import is_held_out
 
 #: A text with at least this score counts as good.
 THRESHOLD = 0.3
-#: Preference pairs drawn for fitting.
-PAIRS = 200_000
+#: Number of features of a text.
+WIDTH = 18
+#: Texts count as equal in score within these steps: for slopes, curvature (which only guides the search) and the cut.
+SLOPE_STEP, CURVE_STEP, CUT_STEP = 1 / 16, 1 / 2, 1 / 1024
+#: Scores beyond this count as this.
+LARGEST_SCORE = 64
 
 _UPPER, _DIGIT, _BLANK, _SHOUT, _STOP, _SYMBOL, _ACCENT = range(1, 8)
 _CLASSES = np.zeros(256, np.int64)
@@ -64,40 +72,99 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, seed: int = 7) -> QualityModel:
-    """Fit on the features of texts and whether each is good. Without both kinds, every text counts as the only kind seen, or as good."""
-    size = features.shape[1] if features.ndim == 2 else 1
-    if not len(good) or good.all() or not good.any():
-        return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), -1.0 if not len(good) or good.all() else 1.0, 1.0)
-    mean, scale = features.mean(axis=0), features.std(axis=0)
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, WIDTH)
+
+
+def _sums_by_score(known: DataFrame, mean: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(label, score, sums) of texts of about the same score, twice.
+
+    First their number and the sums of their features, by SLOPE_STEP, then the
+    sums of all products of two features, by CURVE_STEP.
+    """
+    upper = np.triu_indices(WIDTH)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, label = (_matrix(batch.column("features")) - mean) / scale, batch.column("label").to_numpy()
+            scores = np.clip(rows @ weights, -LARGEST_SCORE, LARGEST_SCORE)
+            for kind, (step, values) in enumerate([(SLOPE_STEP, np.column_stack([np.ones(len(rows)), rows])), (CURVE_STEP, rows[:, upper[0]] * rows[:, upper[1]])]):
+                places, at = np.unique(np.rint(scores / step).astype(np.int64) * 2 + label, return_inverse=True)
+                sums = np.stack([np.bincount(at, v, len(places)) for v in values.T], 1)
+                columns = np.full(sums.size, kind, np.int32), np.repeat(places, sums.shape[1]), np.tile(np.arange(sums.shape[1]), len(places)), sums.ravel()
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["kind", "place", "number", "value"])
+
+    found = known.mapInArrow(summed, "kind int, place long, number long, value double").groupBy("kind", "place", "number").agg(F.sum("value")).toArrow()
+    kinds, *columns = (c.to_numpy() for c in found.columns)
+    tables = []
+    for kind, (step, size) in enumerate([(SLOPE_STEP, WIDTH + 1), (CURVE_STEP, len(upper[0]))]):
+        place, number, value = (c[kinds == kind] for c in columns)
+        places, at = np.unique(place, return_inverse=True)
+        sums = np.zeros((len(places), size))
+        sums[at, number] = value
+        tables.append((places & 1, (places >> 1) * step, sums))
+    return tables
+
+
+def _chances(better: np.ndarray, worse: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(better[:, None] - worse, -50, 50)))
+
+
+def fit_ranking(known: DataFrame) -> QualityModel:
+    """Fit on (label, features) of all labelled texts; label 1 is good. Without both kinds, every text counts as the only kind seen, or as good."""
+    nothing, one = np.zeros(WIDTH), np.ones(WIDTH)
+    (label, _, sums), _ = _sums_by_score(known, nothing, one, nothing)
+    if len(label) < 2:
+        return QualityModel(nothing, one, nothing, 1.0 if len(label) and not label[0] else -1.0, 1.0)
+    count = sums[:, 0].sum()
+    mean = sums[:, 1:].sum(axis=0) / count
+    upper = np.triu_indices(WIDTH)
+    own = upper[0] == upper[1]
+    scale = np.sqrt(_sums_by_score(known, mean, one, nothing)[1][2].sum(axis=0)[own] / count)
     scale = np.where(scale > 1e-9, scale, 1)
-    scaled = (features - mean) / scale
-    draw = np.random.default_rng(seed)
-    better, worse = (draw.choice(np.flatnonzero(x), PAIRS) for x in (good, ~good))
-    difference = scaled[better] - scaled[worse]
-    weights = np.zeros(size)
+    pairs = float(np.prod(sums[:, 0]))
+    weights = np.zeros(WIDTH)
     for _ in range(25):  # Newton steps on the logistic loss, with a small ridge
-        wins = 1 / (1 + np.exp(-np.clip(difference @ weights, -50, 50)))
-        slope = difference.T @ (wins - 1) / PAIRS + 1e-3 * weights
-        curve = (difference * (wins * (1 - wins))[:, None]).T @ difference / PAIRS + 1e-3 * np.eye(size)
+        (label, score, sums), (group, middle, products) = _sums_by_score(known, mean, scale, weights)
+        good, bad = label == 1, label == 0
+        n, total = sums[:, 0], sums[:, 1:]
+        wins = _chances(score[good], score[bad])
+        slope = (((wins - 1) @ n[bad]) @ total[good] - (n[good] @ (wins - 1)) @ total[bad]) / pairs + 1e-3 * weights
+        doubt = wins * (1 - wins)
+        met = total[good].T @ doubt @ total[bad]
+        against_bad, against_good = _chances(middle[group == 1], score[bad]), _chances(score[good], middle[group == 0])
+        alone = (against_bad * (1 - against_bad) @ n[bad]) @ products[group == 1] + (n[good] @ (against_good * (1 - against_good))) @ products[group == 0]
+        curve = np.zeros((WIDTH, WIDTH))
+        curve[upper] = alone
+        curve = (curve + curve.T - np.diag(curve.diagonal()) - met - met.T) / pairs + 1e-3 * np.eye(WIDTH)
         step = np.linalg.solve(curve, slope)
         weights -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 5e-3:  # smaller ones are lost in SLOPE_STEP
             break
-    scores = scaled @ weights
-    order = np.argsort(scores)
-    # At each quantile: shares of good texts above and of bad texts below, weighed alike.
-    below = np.cumsum(~good[order]) / (~good).sum() - np.cumsum(good[order]) / good.sum()
-    best = int(below.argmax())
-    cut = float(scores[order[best:best + 2]].mean())
-    width = max(abs(np.median(scores[good]) - np.median(scores[~good])) / 8, 1e-6)
-    return QualityModel(mean, scale, weights, cut, float(width))
+    # Sums depend on the order of rows in their last digits; rounding makes the fit repeat.
+    mean, scale, weights = (np.round(x, 9) for x in (mean, np.maximum(scale, 1e-8), weights))
+    return QualityModel(mean, scale, weights, *_cut_and_width(known, mean, scale, weights))
+
+
+def _cut_and_width(known: DataFrame, mean: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """The score that best parts good from bad, and an eighth of the way between their medians."""
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.clip((_matrix(batch.column("features")) - mean) / scale @ weights, -LARGEST_SCORE, LARGEST_SCORE)
+            yield pa.RecordBatch.from_arrays([pa.array(np.rint(scores / CUT_STEP).astype(np.int64)), batch.column("label")], ["place", "label"])
+
+    found = known.mapInArrow(scored, "place long, label int").groupBy("place").agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).toArrow().sort_by("place")
+    scores, good, bad = found.columns[0].to_numpy() * CUT_STEP, *(np.cumsum(c.to_numpy()) for c in found.columns[1:])
+    # At each score: shares of bad texts up to it and of good texts above, weighed alike.
+    best = int((bad / bad[-1] - good / good[-1]).argmax())
+    middle = [scores[np.searchsorted(x, x[-1] / 2)] for x in (good, bad)]
+    return float(scores[best:best + 2].mean()), max(abs(float(middle[0] - middle[1])) / 8, 1e-6)
 
 
 def with_quality(documents: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0, id_column: str = "doc_id",
-                 text_column: str = "text", label_column: str = "quality", training_rows: int = TRAINING_ROWS,
+                 text_column: str = "text", label_column: str = "quality",
                  returned: list[str] | None = None) -> DataFrame:
-    """Learn quality from labelled texts and score every text.
+    """Learn quality from all labelled texts and score every text.
 
     Only features of the text itself are used. Rows of the held-out fold are
     never learned from. Adds ``held_out``, ``score`` (0 to 1, higher is
@@ -106,23 +173,24 @@ def with_quality(documents: DataFrame, labels: DataFrame, folds: int = 5, fold:
     replaced. Null and empty texts are scored like texts without words;
     repeated rows stay. Without usable labels every text passes.
     """
-    held_out, width = is_held_out(id_column, folds, fold), 18
+    held_out = is_held_out(id_column, folds, fold)
     documents = documents.drop("held_out", "score", "predicted")
     returned = documents.columns if returned is None else returned
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, features in style_features(batch.column("text")):
-                values = pa.ListArray.from_arrays(pa.array(np.arange(end - first + 1, dtype=np.int32) * width), pa.array(features.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, end - first), values], ["label", "features"])
-
-    known = training_texts(documents, labels, label_column, held_out, id_column, text_column, training_rows).mapInArrow(
-        measured, "label int, features array<double>").toArrow()
-    features = known.column("features").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-    # Row order depends on the cluster; sorting makes the fit repeat.
-    good = known.column("label").to_numpy() == 1
-    order = np.lexsort([*features.T, good])
-    model = fit_ranking(features[order], good[order])
+                values = pa.ListArray.from_arrays(pa.array(np.arange(end - first + 1, dtype=np.int32) * WIDTH), pa.array(features.ravel()))
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, end - first), values], ["id", "features"])
+
+    marked = labels.where(~held_out & F.col(id_column).isNotNull() & F.col(label_column).isin(0, 1)).select(
+        F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+    texts = documents.where(~held_out & F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    # Features are far smaller than texts, so they are what is joined and kept.
+    features = texts.mapInArrow(measured, texts.select("id").schema.add("features", ArrayType(DoubleType())))
+    known = features.join(marked, "id").select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit_ranking(known)
+    known.unpersist()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

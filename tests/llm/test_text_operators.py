@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spreadline.llm import line_dedup, shingle_join
 from spreadline.llm.components import connected_components
 from spreadline.llm.decontaminate import benchmark_hits
-from spreadline.llm import shingle_join, vectors
+from spreadline.llm import quality, shingle_join, vectors
 from spreadline.llm.jobs import texts_without_repeated_lines
 from spreadline.llm.line_dedup import remove_repeated_lines, within_edits
 from spreadline.llm.quality import score_quality
@@ -325,6 +325,15 @@ def test_scores_hold_on_rows_that_were_not_learned_from(spark, score, label):
     assert score(frame, known.limit(0)).count() == len(rows)
 
 
+def test_quality_is_learned_from_every_labelled_text(spark, monkeypatch):
+    learned, fit = [], quality.fit_ranking
+    monkeypatch.setattr(quality, "fit_ranking", lambda known, *more: learned.append(known.count() if hasattr(known, "count") else len(known)) or fit(known, *more))
+    frame = spark.range(30_000).selectExpr("id doc_id", "if(id % 3 = 0, 'GOOD', 'bad thing') text", "int(id % 3 = 0) quality")
+    got = score_quality(frame.drop("quality"), frame.drop("text"))
+    assert learned == [sum(zlib.crc32(str(i).encode()) % 5 != 0 for i in range(30_000))]
+    assert got.join(frame, "doc_id").where("predicted != quality").isEmpty()
+
+
 @pytest.mark.parametrize("run", [
     near_duplicate_texts, remove_repeated_lines, lambda t: assign_shards(t, 10), lambda t: benchmark_hits(t, t.withColumnRenamed("doc_id", "item_id")),
     lambda t: count_tokens(t, tokenizer_path("byte_bpe_50k.json").read_text()), lambda t: encode_and_decode(t, tokenizer_path("piece_bpe_32k.model").read_bytes())])
