@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_rows_match, rows_of, sf_dir
 from spreadline import session as ss
+from spreadline.operators.runs import append_runs, run_record_rows
 from spreadline.plans import features as feat
 from spreadline.sources.parquet import read_seasons, read_table, write_if_absent
 
@@ -145,3 +148,14 @@ def test_build_features_writes_then_skips(spark):
     assert stored.count() == first.features.count()
     assert first.input_report.count() == 17 and first.output_report.count() == 24
     assert first.summary.filter(F.col("column") == "avg_epa").first()["n_cols"] == 25
+
+
+def test_runs_appended_at_the_same_time_are_all_kept(spark):
+    table = tempfile.mkdtemp(prefix="run-") + "/runs"
+    slow = F.udf(lambda x: time.sleep(3) or x, "string")
+    with ThreadPoolExecutor() as pool:
+        first = pool.submit(append_runs, run_record_rows(spark, "a", "e", {"k": 1}, {}).withColumn("key", slow("key")), table)
+        time.sleep(1)
+        append_runs(run_record_rows(spark, "b", "e", {"k": 2}, {}), table)
+        first.result()
+    assert {r["run_id"] for r in spark.read.parquet(table).collect()} == {"a", "b"}
