@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from spreadline import session as ss
 from spreadline.functions.exprs import is_finite, safe_corr
+from spreadline.functions.repeats import with_repeat_mark
 from spreadline.functions.selection import (
     Target,
     approx_positions,
@@ -68,19 +69,13 @@ def _normalized(c: str, dtype: str) -> Column:
 def duplicate_rows(df: DataFrame, shown: Sequence[str] = ("game_id", "play_id", "ingested_at")) -> DataFrame:
     """Groups of rows equal in every column (NULL = NULL, NaN = NaN), with their copy counts.
 
-    Two phases keep the shuffle small: first only a 128-bit fingerprint of each
-    row is grouped to find fingerprints seen twice or more; then just the rows
-    carrying those fingerprints are grouped on all columns, which makes the
-    result exact even if two different rows shared a fingerprint.
+    Two phases keep the shuffle small: first only hashes of the rows are grouped
+    to mark those that may occur twice; then just the marked rows are grouped on
+    all columns, which makes the result exact whatever the hashes.
     """
     types = _types(df)
-    cols = df.columns
-    norm = [_normalized(c, types[c]) for c in cols]
-    fp = F.struct(F.xxhash64(*norm).alias("h1"), F.xxhash64(F.lit("salt"), *reversed(norm)).alias("h2"))
-    tagged = df.withColumn("_fp", fp)
-    hot = tagged.groupBy("_fp").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1).select("_fp")
-    candidates = tagged.join(hot, on="_fp", how="left_semi").drop("_fp")
-    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    marked = with_repeat_mark(df, [_normalized(c, types[c]) for c in df.columns], "_again")
+    groups = marked.where("_again").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
     return groups.select(*[F.col(c) for c in shown], F.col("copies").cast("bigint"))
 
 
