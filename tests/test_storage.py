@@ -152,10 +152,10 @@ def test_build_features_writes_then_skips(spark):
 
 def test_runs_appended_at_the_same_time_are_all_kept(spark):
     table = tempfile.mkdtemp(prefix="run-") + "/runs"
-    slow = F.udf(lambda x: time.sleep(3) or x, "string")
+    slow = F.udf(lambda x: time.sleep(8 if x == "late" else 0) or x, "string")
     with ThreadPoolExecutor() as pool:
-        first = pool.submit(append_runs, run_record_rows(spark, "a", "e", {"k": 1}, {}).withColumn("key", slow("key")), table)
-        time.sleep(1)
+        first = pool.submit(append_runs, run_record_rows(spark, "a", "e", {"k": 1, "late": 2}, {}).withColumn("key", slow("key")), table)
+        time.sleep(4)
         append_runs(run_record_rows(spark, "b", "e", {"k": 2}, {}), table)
         first.result()
-    assert {r["run_id"] for r in spark.read.parquet(table).collect()} == {"a", "b"}
+    assert {(r["run_id"], r["key"]) for r in spark.read.parquet(table).collect()} == {("a", "k"), ("a", "late"), ("b", "k")}
