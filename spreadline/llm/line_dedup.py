@@ -14,6 +14,7 @@ whose columns are bit vectors. All of it is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,47 +37,58 @@ BLOCK_LINES = 1_000
 COUNTED = "etaoinsrdlucmhgpbfvwzq. "
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once a row however often it is used, also inside lambda functions."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _band_start(length: Column, threshold: int) -> Column:
     """Least length of the band that a length is in. Bands are at least ``threshold`` wide and grow with the length."""
     quarter = F.call_function("shiftleft", F.lit(1), F.greatest(F.length(F.bin(length)) - 3, F.lit(0)))
     return length - length % F.greatest(quarter, F.lit(1 << (threshold - 1).bit_length() if threshold else 1))
 
 
-def _segment_keys(band: str, threshold: int, own: bool) -> Column:
-    """(key, indexed) of the segments of ``line`` in a band, and of the substrings that may be segments of other lines.
+def _cuts(threshold: int) -> list[tuple[int, int]]:
+    """(segment, shift) of the places where segments of near lines may lie.
 
     Some segment is left whole with as many edits before it as there are
     segments before it, and no more edits after it than segments after it.
     Edits on the side from which it is laid out move it by at most their number.
     """
-    size, found = F.floor(F.col(band) / (threshold + 1)).cast("int"), []
-    for number in range(threshold + 1):
-        before, after = number, threshold - number
-        start = size * before if before <= after else F.col("length") - size * (after + 1)
-        reach = min(before, after)
-        for shift in range(-reach, reach + 1):
-            key = F.xxhash64(F.lit(number), F.col(band), F.substring("line", start + shift + 1, size))
-            found.append(F.struct(key.alias("key"), F.lit(own and shift == 0).alias("indexed")))
-    return F.array(*found)
+    reach = [min(number, threshold - number) for number in range(threshold + 1)]
+    return [(number, shift) for number, most in enumerate(reach) for shift in range(-most, most + 1)]
+
+
+def _segment_key(number: Column, shift: Column, band: Column, threshold: int) -> Column:
+    """Key of the part of ``letters``, a line of ``length`` characters, where segments of a band have a number, after a shift."""
+    size = F.floor(band / (threshold + 1)).cast("int")
+    start = F.when(2 * number <= threshold, size * number).otherwise(F.col("length") - size * (threshold + 1 - number))
+    return F.xxhash64(number, band, F.substring("letters", start + shift + 1, size))
+
+
+def _letters(line: Column) -> Column:
+    """A line with a byte a character, where any place is reached at once. Characters beyond ASCII all look alike."""
+    return F.when(F.octet_length(line) == F.char_length(line), line).otherwise(F.regexp_replace(line, r"[^\x00-\x7F]", "?")).cast("binary").alias("letters")
 
 
 def _pair_sketch(line: Column) -> Column:
     """128 bits, each telling whether an odd number of the line's letter pairs falls to it; an edit changes 4 at most."""
-    def bits(letters: Column) -> Column:
-        places = F.transform(letters, lambda letter, place: F.pmod(F.xxhash64(letter, F.get(letters, place + 1)), F.lit(128)).cast("int"))
+    def places(letters: Column) -> Column:
+        return F.transform(letters, lambda letter, place: F.pmod(F.xxhash64(letter, F.get(letters, place + 1)), F.lit(128)).cast("int"))
 
+    def bits(places: Column) -> Column:
         def half(number: int) -> Column:
             return F.aggregate(F.filter(places, lambda p: F.floor(p / 64) == number), F.lit(0).cast("long"), lambda done, p: done.bitwiseXOR(
                 F.call_function("shiftleft", F.lit(1).cast("long"), p % 64)))
 
         return F.struct(half(0).alias("low"), half(1).alias("high"))
 
-    return F.transform(F.array(F.split(line, "")), bits)[0]
+    return _once(_once(F.split(line, ""), places), bits)
 
 
 def _check() -> Column:
-    """A second hash of a line, which makes 128 bits with the first."""
-    return F.xxhash64(F.lit("line"), F.reverse("line")).alias("check")
+    """A second hash of a line, with another seed, which makes 128 bits with the first."""
+    return F.xxhash64(F.lit("line"), "line").alias("check")
 
 
 def _near_the_earliest(meeting: DataFrame, sketches: DataFrame, threshold: int) -> DataFrame:
@@ -104,20 +116,25 @@ def _meeting_pairs(lines: DataFrame, distinct: DataFrame, threshold: int) -> tup
     or meets it in a pair.
     """
     common = F.broadcast(distinct.where(F.col("copies") > MANY_COPIES).select("hash", "first"))
-    cut = lines.select(F.xxhash64("line").alias("hash"), "id", "place", "line", F.char_length("line").alias("length")).join(common, "hash", "left").where(
+    cut = lines.select(F.xxhash64("line").alias("hash"), "id", "place", _letters(F.col("line")), F.char_length("line").alias("length")).join(common, "hash", "left").where(
         F.col("first").isNull() | (F.struct("id", "place") == F.col("first"))).withColumn("band", _band_start(F.col("length"), threshold))
     # A line up to ``threshold`` shorter may be in the band below.
     cut = cut.withColumn("below", F.when((F.col("band") > 0) & (F.col("length") - threshold < F.col("band")), _band_start(F.col("band") - 1, threshold)))
-    own, below = _segment_keys("band", threshold, True), _segment_keys("below", threshold, False)
-    keys = cut.select("hash", F.explode(F.when(F.col("below").isNull(), own).otherwise(F.concat(own, below))).alias("part")).select("hash", "part.*")
+    # One row per cut, so that the expression that every row goes through stays small enough to be compiled.
+    own, below = (F.array(*[F.struct(F.lit(number).alias("number"), F.lit(shift).alias("shift"), F.lit(is_below).alias("is_below")) for number, shift in _cuts(threshold)])
+                  for is_below in (False, True))
+    cut = cut.withColumn("cut", F.explode(F.when(F.col("below").isNull(), own).otherwise(F.concat(own, below)))).withColumn(
+        "own", F.when(F.col("cut.is_below"), F.col("below")).otherwise(F.col("band")))
+    keys = cut.select("hash", _segment_key(F.col("cut.number"), F.col("cut.shift"), F.col("own"), threshold).alias("key"),
+                      (~F.col("cut.is_below") & (F.col("cut.shift") == 0)).alias("indexed"))
 
     group = Window.partitionBy("key")
     meeting = saved(keys.withColumns({"least": F.min("hash").over(group), "most": F.max("hash").over(group), "members": F.count("*").over(group)}).where(
         "least != most").groupBy("key", "hash", "members").agg(F.max("indexed").alias("indexed")))
     crowded = meeting.where(F.col("members") > CROWD).select("hash").distinct()
     sketches = saved(lines.select(F.xxhash64("line").alias("hash"), "id", "place", "line").join(crowded, "hash").groupBy("hash").agg(
-        F.first("line").alias("line"), F.min(F.struct("id", "place")).alias("first")).withColumn("length", F.char_length("line")).withColumn("band", _band_start(F.col("length"), threshold)).select(
-        "hash", _check(), "first", "line", "length", _pair_sketch(F.col("line")).alias("sketch"), F.filter(own, lambda part: part["indexed"])["key"].alias("segments")))
+        F.first("line").alias("line"), F.min(F.struct("id", "place")).alias("first")).withColumns({"length": F.char_length("line"), "letters": _letters(F.col("line"))}).withColumn("band", _band_start(F.col("length"), threshold)).select(
+        "hash", _check(), "first", "line", "length", _pair_sketch(F.col("line")).alias("sketch"), F.array(*[_segment_key(F.lit(number), F.lit(0), F.col("band"), threshold) for number in range(threshold + 1)]).alias("segments")))
 
     found = saved(_near_the_earliest(meeting, sketches, threshold))
     crowd = sketches.drop("line", "check").join(found.select("hash", F.lit(True).alias("done")), "hash", "left")
@@ -140,13 +157,15 @@ def _meeting_pairs(lines: DataFrame, distinct: DataFrame, threshold: int) -> tup
 
 def _common_start(a: Column, b: Column) -> Column:
     """Characters that two texts have in common from the start, found by halving steps."""
-    steps = F.transform(F.sequence(F.lit(30), F.lit(0), F.lit(-1)), lambda k: F.pow(F.lit(2), k).cast("int"))
-    shorter = F.least(F.char_length(a), F.char_length(b))
+    steps = F.array(*[F.lit(1 << k) for k in range(30, -1, -1)])
 
-    def further(done: Column, step: Column) -> Column:
-        return F.when((step <= shorter - done) & (F.substring(a, done + 1, step) == F.substring(b, done + 1, step)), done + step).otherwise(done)
+    def found(shorter: Column) -> Column:
+        def further(done: Column, step: Column) -> Column:
+            return F.when((step <= shorter - done) & (F.substring(a, done + 1, step) == F.substring(b, done + 1, step)), done + step).otherwise(done)
 
-    return F.aggregate(steps, F.lit(0), further)
+        return F.aggregate(steps, F.lit(0), further)
+
+    return _once(F.least(F.char_length(a), F.char_length(b)), found)
 
 
 def within_edits(longer: Column, shorter: Column, threshold: int) -> Column:
@@ -156,15 +175,14 @@ def within_edits(longer: Column, shorter: Column, threshold: int) -> Column:
     more than a character is left, both its ends differ, so it takes two edits.
     """
     def rest(pair: Column) -> Column:
-        start = _common_start(pair["a"], pair["b"])
-        return F.struct(*(F.reverse(F.substring(pair[x], start + 1, F.char_length(pair[x]))).alias(x) for x in "ab"))
+        return _once(_common_start(pair["a"], pair["b"]), lambda start: F.struct(*(
+            F.reverse(F.substring(pair[x], start + 1, F.char_length(pair[x]))).alias(x) for x in "ab")))
 
     def judged(pair: Column) -> Column:
         near = _band_within(pair["a"], pair["b"], threshold)
         return near if threshold > 1 else F.when(F.char_length(pair["a"]) > 1, False).otherwise(near)
 
-    pairs = F.array(F.struct(longer.alias("a"), shorter.alias("b")))
-    return F.exists(F.transform(F.transform(pairs, rest), rest), judged)
+    return _once(_once(_once(F.struct(longer.alias("a"), shorter.alias("b")), rest), rest), judged)
 
 
 def _band_within(longer: Column, shorter: Column, threshold: int) -> Column:
@@ -176,17 +194,17 @@ def _band_within(longer: Column, shorter: Column, threshold: int) -> Column:
     from the cell above, ``level`` where it equals that of the cell before on
     the diagonal. The distance is summed along the last cell's own diagonal.
     """
-    band, surplus = 2 * threshold + 1, F.char_length(longer) - F.char_length(shorter)
-    full, rows = (1 << band) - 1, F.split(longer, "")
+    band = 2 * threshold + 1
+    full = (1 << band) - 1
 
-    def equal_rows(at: Column) -> Column:
+    def equal_rows(rows: Column, at: Column) -> Column:
         bits = [F.when(F.get(rows, at["place"] + (k - threshold)) == at["letter"], 1 << k).otherwise(0).cast("long") for k in range(band)]
         return reduce(Column.bitwiseOR, bits)
 
     def inverse(bits: Column) -> Column:
         return bits.bitwiseXOR(F.lit(full).cast("long"))
 
-    def next_column(state: Column, equal: Column) -> Column:
+    def next_column(surplus: Column, state: Column, equal: Column) -> Column:
         up, down = state["up"], state["down"]
         level = (equal.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(equal).bitwiseOR(down).bitwiseAND(F.lit(full).cast("long"))
 
@@ -195,16 +213,21 @@ def _band_within(longer: Column, shorter: Column, threshold: int) -> Column:
             return F.struct(shrinks.bitwiseOR(inverse(below.bitwiseOR(grows))).alias("up"), below.bitwiseAND(grows).alias("down"),
                             (state["distance"] + 1 - F.getbit(level, surplus + threshold)).cast("long").alias("distance"))
 
-        return F.transform(F.array(level), moved)[0]  # names ``level``, which is used several times
+        return _once(level, moved)
+
+    def distance(pair: Column) -> Column:
+        def unless_far(state: Column, at: Column) -> Column:
+            # The distance never shrinks along a diagonal.
+            return F.when(state["distance"] > threshold, state).otherwise(
+                _once(equal_rows(pair["rows"], at), lambda equal: next_column(pair["surplus"], state, equal)))
 
-    def unless_far(state: Column, at: Column) -> Column:
-        # The distance never shrinks along a diagonal.
-        return F.when(state["distance"] > threshold, state).otherwise(F.transform(F.array(equal_rows(at)), lambda equal: next_column(state, equal))[0])
+        letters = F.transform(F.split(shorter, ""), lambda letter, place: F.struct(letter.alias("letter"), place.alias("place")))
+        start = F.struct(F.lit(((1 << threshold + 1) - 1) << threshold).cast("long").alias("up"), F.lit(0).cast("long").alias("down"), pair["surplus"].cast("long").alias("distance"))
+        return F.aggregate(letters, start, unless_far, lambda s: s["distance"])
 
-    letters = F.transform(F.split(shorter, ""), lambda letter, place: F.struct(letter.alias("letter"), place.alias("place")))
-    start = F.struct(F.lit(((1 << threshold + 1) - 1) << threshold).cast("long").alias("up"), F.lit(0).cast("long").alias("down"), surplus.cast("long").alias("distance"))
-    distance = F.aggregate(letters, start, unless_far, lambda s: s["distance"])
-    return F.when(surplus > threshold, False).when(F.char_length(shorter) == 0, True).otherwise(distance <= threshold)
+    surplus = F.char_length(longer) - F.char_length(shorter)
+    return F.when(surplus > threshold, False).when(F.char_length(shorter) == 0, True).otherwise(
+        _once(F.struct(F.split(longer, "").alias("rows"), surplus.alias("surplus")), distance) <= threshold)
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

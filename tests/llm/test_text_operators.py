@@ -293,6 +293,19 @@ def test_many_lines_with_a_common_segment_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id: r.n_removed for r in remove_repeated_lines(frame, 4).collect()} == expected
 
 
+def test_lines_beyond_ascii_equal_brute_force(spark):
+    draw = random.Random(3)
+    base = ["".join(draw.choice("aäé中😀 bc") for _ in range(draw.randint(20, 40))) for _ in range(12)]
+    lines = [line[:k] + draw.choice(["", "ü", "xy", "😀"]) + line[k + draw.randint(0, 3):] for line in base * 6 for k in [draw.randrange(len(line))]]
+    expected = {i: int(len(line) >= 20 and any(len(x) >= 20 and edits(line, x) <= 4 for x in lines[:i])) for i, line in enumerate(lines)}
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeated_lines(frame, 4).collect()} == expected
+
+
+def test_compared_lines_are_split_into_letters_once(spark):
+    assert str(line_dedup._band_within(F.col("a"), F.col("b"), 4)).count("split(") == 2
+
+
 def test_shards_fit_and_hold_every_row(spark, texts, tmp_path):
     frame, rows = texts
     stored = str(tmp_path / "texts")
