@@ -11,9 +11,13 @@ than H can spoil means that similar sets agree in at least one segment whole:
 * spare segments allow a set to leave out as many nearly empty ones, whose
   keys many unrelated texts share.
 
-``_plan_bands`` weighs these for each band by the keys they cost. Texts that
-share keys form candidate groups. Groups are compared whole, in blocks of
-bounded size, by exact intersection of the shingle sets.
+``_plan_bands`` weighs these for each band by the keys they cost.
+
+Many unlike texts share a key too. So a sketch of each set (for every bit
+whether an odd number of shingles fall on it) tells how many shingles two sets
+differ in at least, and only those that may be similar are connected. The
+groups that this forms are compared whole, in blocks of bounded size, by exact
+intersection of the shingle sets.
 """
 
 from __future__ import annotations
@@ -24,10 +28,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadline.llm.arrays import BLANK_SEPARATED, mix64, row_numbers, word_slices
+from spreadline.llm.arrays import BLANK_SEPARATED, list_array, mix64, word_slices
 from spreadline.llm.bit_table import bit_table, may_hold
 from spreadline.llm.components import connected_components
 from spreadline.llm.pair_blocks import BLOCK_COLUMNS, dealt_into_blocks, groups, smallest_linked
@@ -40,8 +45,8 @@ BAND_RATIO = 1.25
 EMPTY_KEY_COST = 1000
 #: What the key of one or two shingles costs: texts share it that have little else in common.
 FEW_KEY_COST = 2
-#: Keys that a task holds at once to merge equal ones.
-HELD_KEYS = 2_000_000
+#: Texts of one key whose sketches a task compares at once, half of them against the other half.
+KEY_TEXTS = 10_000
 #: Shingles in one part of a comparison block; each text counts TEXT_WEIGHT more.
 PART_SHINGLES = 600_000
 TEXT_WEIGHT = 500
@@ -145,67 +150,123 @@ def _segment_keys(shingles: np.ndarray, pointers: np.ndarray, percent: int) -> t
     return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
 
 
-def _runs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort by key, then id; returns keys, ids and the smallest id of each row's key."""
-    order = np.argsort(keys, kind="stable")
-    keys, ids = keys[order], ids[order]
-    first = np.ones(len(keys), bool)
-    first[1:] = keys[1:] != keys[:-1]
-    starts = np.flatnonzero(first)
-    low = np.minimum.reduceat(ids, starts) if len(ids) else ids
-    return keys, ids, np.repeat(low, np.diff(np.append(starts, len(keys))))
-
-
-def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
-    return pairs[:, 0], pairs[:, 1]
+def _sketches(shingles: np.ndarray, pointers: np.ndarray) -> pa.Array:
+    """For each set a row of bits, about as many as it has shingles: whether an odd number of them fall on the bit.
 
-
-def _merged_keys(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """Each key once, with its smallest id, plus a key of their own for any two ids that this links.
-
-    So a key reaches the shuffle once per batch, however many texts share it.
+    Two sets differ in at least as many shingles as their sketches differ in bits.
     """
-    keys, ids, low = _runs(keys, ids)
-    first = ids == low
-    first[1:] &= (keys[1:] != keys[:-1]) | ~first[:-1]
-    a, b = _distinct_pairs(ids, low)
-    link = mix64(mix64(a.astype(np.uint64)) + b.astype(np.uint64))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([keys[first], link, link]).view(np.int64)), pa.array(np.concatenate([low[first], a, b]))], ["key", "id"])
-
-
-def _candidate_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between texts that share a key, enough of them to connect all texts that do."""
+    size = np.diff(pointers)
+    width = 64 << np.ceil(np.log2(np.maximum(size / 64, 1))).astype(np.int64)
+    ends = np.cumsum(width)
+    place = (mix64(shingles) & np.repeat(width - 1, size).astype(np.uint64)).astype(np.int64) + np.repeat(ends - width, size)
+    bits = np.packbits(np.bincount(place, minlength=int(width.sum())) & 1 == 1, bitorder="little")
+    offsets = np.concatenate([[0], ends // 8]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(bits)])
+
+
+def _folded(sketches: pa.Array, width: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, their sketches) for each wanted width in words; a wider sketch is folded onto itself."""
+    offsets = np.frombuffer(sketches.buffers()[1], np.int32, len(sketches) + 1 + sketches.offset)[sketches.offset:] // 8
+    words, own = np.frombuffer(sketches.buffers()[2], np.uint64), np.diff(offsets)
+    for wanted in np.unique(width):
+        rows = np.flatnonzero(width == wanted)
+        folded = np.zeros((len(rows), wanted), np.uint64)
+        for part in range(int(own[rows].max()) // int(wanted)):
+            has = own[rows] > part * wanted
+            folded[has] ^= words[offsets[rows[has], None] + part * wanted + np.arange(wanted)]
+        yield rows, folded
+
+
+def _connected(group: np.ndarray, size: np.ndarray, sketch: np.ndarray, percent: int) -> np.ndarray:
+    """For each row the first row of its group that it reaches over rows that may be similar.
+
+    ``group`` is sorted. In each step one row of every group that was reached, or else a new one, meets all that were not.
+    """
+    reached, met, rows = np.full(len(group), -1), np.zeros(len(group), bool), np.arange(len(group))
+    while True:
+        starts = np.flatnonzero(np.diff(group[rows], prepend=group[rows[0]] - 1)) if len(rows) else rows
+        open_groups = np.logical_or.reduceat(reached[rows] < 0, starts) if len(rows) else starts
+        counts = np.diff(np.append(starts, len(rows)))
+        rows = rows[np.repeat(open_groups, counts) & ~met[rows]] if len(rows) else rows
+        if not len(rows):
+            return reached
+        starts = np.flatnonzero(np.diff(group[rows], prepend=group[rows[0]] - 1))
+        counts = np.diff(np.append(starts, len(rows)))
+        pivot = np.minimum.reduceat(rows + len(group) * (reached[rows] < 0), starts) % len(group)
+        reached[pivot] = np.where(reached[pivot] < 0, pivot, reached[pivot])
+        met[pivot] = True
+        others = reached[rows] < 0
+        one, other = np.repeat(pivot, counts)[others], rows[others]
+        differ = np.zeros(len(one), np.int64)
+        for word in range(sketch.shape[1]):
+            differ += np.bitwise_count(sketch[one, word] ^ sketch[other, word])
+        alike = (100 + percent) * np.maximum(differ, np.abs(size[one] - size[other])) <= (100 - percent) * (size[one] + size[other])
+        reached[other[alike]] = reached[one[alike]]
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Batches that are sorted by a column, cut anew so that equal values stay together."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(column).to_numpy()
+        last = int(np.searchsorted(values, values[-1]))
+        if rest and (last or rest[-1].column(column)[-1].as_py() != values[0]):
+            yield pa.Table.from_batches([*rest, batch.slice(0, last)])
+            rest = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        rest.append(batch.slice(last))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def _sharing_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(ids) of texts that share a key, each such list once."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for first, _, shingles, pointers in shingle_sets(batch.column("text"), width):
                 row, keys = _segment_keys(shingles, pointers, percent)
-                held.append((keys, ids[first + row]))
-                rows += len(keys)
-                if rows >= HELD_KEYS:
-                    yield _merged_keys(*(np.concatenate(x) for x in zip(*held)))
-                    held, rows = [], 0
-        if rows:
-            yield _merged_keys(*(np.concatenate(x) for x in zip(*held)))
-
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key = last_low = None
-        for batch in batches:
-            keys, ids = batch.column("key").to_numpy(), batch.column("id").to_numpy()
-            if not len(keys):
-                continue
-            _, ids, low = _runs(keys, ids)  # sorted already, so the order stays
-            a, b = _distinct_pairs(ids, low)
-            if keys[0] == last_key:  # the run began in the batch before
-                a, b = np.append(a, low[0]), np.append(b, last_low)
-            last_key, last_low = keys[-1], low[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[first + row])], ["key", "id"])
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _whole_runs(batches, "key"):
+            keys, ids = run.column("key").to_numpy(), run.column("id").to_numpy()
+            new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
+            keys, ids = keys[new], ids[new]
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            counts = np.diff(np.append(starts, len(keys)))
+            for k in np.flatnonzero(counts > KEY_TEXTS):
+                parts = np.array_split(ids[starts[k]:starts[k] + counts[k]], math.ceil(2 * counts[k] / KEY_TEXTS))
+                for i, part in enumerate(parts):
+                    for other in parts[i + 1:]:
+                        yield pa.RecordBatch.from_arrays([list_array(np.append(part, other), np.array([0, len(part) + len(other)]))], ["ids"])
+            some = (counts > 1) & (counts <= KEY_TEXTS)
+            yield pa.RecordBatch.from_arrays([list_array(ids[np.repeat(some, counts)], np.append(0, np.cumsum(counts[some])))], ["ids"])
 
     keys = texts.mapInArrow(keyed, "key long, id long")
-    return keys.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "a long, b long")
+    return keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(listed, "ids array<long>").distinct()
+
+
+def _candidate_links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between texts that share a key and may be similar, enough of them to connect all texts that do."""
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _whole_runs(batches, "group"):
+            run = run.combine_chunks()
+            group, ids, size = (run.column(c).to_numpy() for c in ("group", "id", "size"))
+            sketches = run.column("sketch").combine_chunks()
+            starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+            least = np.minimum.reduceat(pc.binary_length(sketches).to_numpy() // 8, starts)
+            for rows, folded in _folded(sketches, np.repeat(least, np.diff(np.append(starts, len(group))))):
+                first = rows[_connected(group[rows], size[rows], folded, percent)]
+                linked = first != rows
+                yield pa.RecordBatch.from_arrays([pa.array(ids[rows[linked]]), pa.array(ids[first[linked]])], ["a", "b"])
+
+    members = _sharing_texts(texts, width, percent).select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
+    members = members.join(sets.select("id", "size", "sketch"), "id")
+    return members.repartition("group").sortWithinPartitions("group").mapInArrow(linked, "a long, b long")
 
 
 def _common(values: np.ndarray, row: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -276,22 +337,30 @@ def near_duplicate_texts(documents: DataFrame, width: int = 5, percent: int = 80
                     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(shingles ^ np.uint64(salt)), dtype=np.uint64)])
                     prints.append(pa.array((sums[pointers[1:]] - sums[pointers[:-1]]).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(first, end - first), pa.array(np.diff(pointers)), *prints], ["id", "size", "print_a", "print_b"])
+                    [batch.column("id").slice(first, end - first), pa.array(np.diff(pointers)), *prints, _sketches(shingles, pointers)],
+                    ["id", "size", "print_a", "print_b", "sketch"])
 
-    sets = saved(texts.mapInArrow(sized, "id long, size long, print_a long, print_b long"))
+    sets = saved(texts.mapInArrow(sized, "id long, size long, print_a long, print_b long, sketch binary"))
     key = ["size", "print_a", "print_b"]
     classes = sets.where("size > 0").groupBy(*key).agg(F.min("id").alias("first"))
-    found = connected_components(_candidate_links(texts, width, percent)).join(classes.select(F.col("first").alias("node"), "size"), "node")
-    several = found.groupBy("component").count().where("count > 1").select("component")
-    candidates = saved(salted_join(found, several, ["component"], F.col("node")))
-    wanted = bit_table(candidates.select("node"))
 
-    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(wanted, batch.column("node").to_numpy())))
+    def drawn(ids: DataFrame) -> DataFrame:
+        """Texts that have these ids, and perhaps a few more."""
+        wanted = bit_table(ids)
+
+        def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(may_hold(wanted, batch.column("id").to_numpy())))
+
+        return texts.mapInArrow(some, "id long, text string")
 
+    # Of equal sets only the first one needs keys.
+    links = _candidate_links(drawn(classes.select("first")), sets, width, percent)
+    found = connected_components(links).join(classes.select(F.col("first").alias("node"), "size"), "node")
+    several = found.groupBy("component").count().where("count > 1").select("component")
+    candidates = saved(salted_join(found, several, ["component"], F.col("node")))
     # Texts are moved, not their shingles, which take several times the space.
-    members = candidates.join(texts.withColumnRenamed("id", "node").mapInArrow(drawn, "node long, text string"), "node").withColumnRenamed("node", "id")
+    members = candidates.withColumnRenamed("node", "id").join(drawn(candidates.select("node")), "id")
     weights = candidates.select("component", (F.col("size") + TEXT_WEIGHT).alias("weight"))
     turns = _turns(candidates, sets)
     if turns > 1:

@@ -352,3 +352,14 @@ def test_quality_is_learned_from_every_labelled_text(spark, monkeypatch):
     lambda t: count_tokens(t, tokenizer_path("byte_bpe_50k.json").read_text()), lambda t: encode_and_decode(t, tokenizer_path("piece_bpe_32k.model").read_bytes())])
 def test_empty_tables_give_empty_results(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_that_share_only_phrases_are_not_compared_whole(spark, monkeypatch):
+    """Each text shares half its words with the next one, so common keys link all of them in a chain."""
+    rows = [(i, " ".join(f"w{k}" for k in range(30 * i, 30 * i + 60))) for i in range(1500)]
+    rows += [(2000, rows[7][1] + " more")]
+    compared, deal = [], shingle_join.dealt_into_blocks
+    monkeypatch.setattr(shingle_join, "dealt_into_blocks", lambda members, *more: compared.append(members) or deal(members, *more))
+    got = near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("component_id != doc_id").collect()
+    assert [(r.doc_id, r.component_id) for r in got] == [(2000, 7)]
+    assert {r.id for r in compared[0].select("id").collect()} == {7, 2000}
