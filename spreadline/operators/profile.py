@@ -110,8 +110,17 @@ def _present(long: DataFrame) -> DataFrame:
     return long.filter(F.col("ival").isNotNull() | F.col("dval").isNotNull() | F.col("sval").isNotNull())
 
 
+def value_counts(df: DataFrame) -> DataFrame:
+    """(key, ival, dval, sval, count): how often each non-NULL value occurs in each column.
+
+    ``profile_columns``, ``value_frequencies`` and ``histograms`` accept it, so that a
+    report of all three groups the values once.
+    """
+    return _present(_typed_long(df, df.columns, _types(df))).groupBy("key", "ival", "dval", "sval").agg(F.count(F.lit(1)).alias("count"))
+
+
 def profile_columns(df: DataFrame, exact: bool = True, distinct_rsd: float = 0.01,
-                    quantile_tolerance: float = 0.01) -> DataFrame:
+                    quantile_tolerance: float = 0.01, counts: DataFrame | None = None) -> DataFrame:
     """Per column: counts, distinct values and, for numeric columns, summary statistics and quantiles.
 
     Quantiles are linearly interpolated at position q·(m − 1) of the m finite values
@@ -126,12 +135,11 @@ def profile_columns(df: DataFrame, exact: bool = True, distinct_rsd: float = 0.0
 
     nulls = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
     n_rows = nulls["_rows"]
-    values = _present(_typed_long(df, cols, types))
     if exact:
-        distinct = values.select("key", "ival", "dval", "sval").distinct().groupBy("key").agg(
-            F.count(F.lit(1)).alias("distinct"))
+        counts = counts if counts is not None else value_counts(df)
+        distinct = counts.groupBy("key").agg(F.count(F.lit(1)).alias("distinct"))
     else:
-        distinct = values.groupBy("key").agg(
+        distinct = _present(_typed_long(df, cols, types)).groupBy("key").agg(
             F.approx_count_distinct(F.xxhash64("ival", "dval", "sval"), distinct_rsd).alias("distinct"))
     missing = spark.createDataFrame([(c, int(nulls[c])) for c in cols], "key string, missing bigint")
     base = missing.join(distinct, on="key", how="left").withColumn(
@@ -223,7 +231,7 @@ def _profile_quantiles(finite_long: DataFrame, cols: Sequence[str], exact: bool,
     return rows
 
 
-def value_frequencies(df: DataFrame, top: int = 10) -> DataFrame:
+def value_frequencies(df: DataFrame, top: int = 10, counts: DataFrame | None = None) -> DataFrame:
     """Per column, the ``top`` most frequent non-NULL values with counts and table shares.
 
     Ties are broken by value in the column's own order. The per-column top-k
@@ -231,10 +239,8 @@ def value_frequencies(df: DataFrame, top: int = 10) -> DataFrame:
     before the shuffle (a partial window group limit).
     """
     cols = df.columns
-    types = _types(df)
     total = df.count()
-    long = _present(_typed_long(df, cols, types))
-    counts = long.groupBy("key", "ival", "dval", "sval").agg(F.count(F.lit(1)).alias("count"))
+    counts = counts if counts is not None else value_counts(df)
     w = Window.partitionBy("key").orderBy(F.col("count").desc(), F.col("ival").asc_nulls_last(),
                                          F.col("dval").asc_nulls_last(), F.col("sval").asc_nulls_last())
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
@@ -246,10 +252,15 @@ def value_frequencies(df: DataFrame, top: int = 10) -> DataFrame:
                     F.col("count").cast("bigint"), (F.col("count") / F.lit(float(total))).alias("share")))
 
 
-def histograms(df: DataFrame, bins: int = 50) -> DataFrame:
+def histograms(df: DataFrame, bins: int = 50, counts: DataFrame | None = None) -> DataFrame:
     """Equal-width bin counts of the finite values of each numeric column, empty bins included."""
     nums = numeric_columns(df)
-    long = _long_numeric(df, nums).filter(is_finite("value"))
+    if counts is None:
+        long = _long_numeric(df, nums).withColumn("times", F.lit(1))
+    else:
+        long = counts.where(F.col("key").isin(nums)).select(
+            "key", F.coalesce(F.col("ival").cast("double"), F.col("dval")).alias("value"), F.col("count").alias("times"))
+    long = long.filter(is_finite("value"))
     ranges = long.groupBy("key").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     nb = F.when(F.col("lo") == F.col("hi"), F.lit(1)).otherwise(F.lit(bins))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
@@ -266,13 +277,13 @@ def histograms(df: DataFrame, bins: int = 50) -> DataFrame:
            .otherwise(F.col("_b")))
     binned = (joined.withColumn("_b", raw).withColumn("_b", adj)
               .withColumn("bin", F.least(F.greatest(F.col("_b"), F.lit(0)), F.col("nb") - 1)))
-    counts = binned.groupBy("key", "bin").agg(F.count(F.lit(1)).alias("count"))
+    filled = binned.groupBy("key", "bin").agg(F.sum("times").alias("count"))
     grid = ranges.select("key", "lo", "hi", "nb", "w", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bin"))
     order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(nums)], "key string, _pos int")
     lower = F.when(F.col("nb") == 1, F.col("lo")).otherwise(F.col("lo") + F.col("bin").cast("double") * F.col("w"))
     upper = (F.when(F.col("nb") == 1, F.col("hi"))
              .otherwise(F.col("lo") + (F.col("bin") + 1).cast("double") * F.col("w")))
-    return (grid.join(counts, on=["key", "bin"], how="left").join(F.broadcast(order), on="key")
+    return (grid.join(filled, on=["key", "bin"], how="left").join(F.broadcast(order), on="key")
             .orderBy("_pos", "bin")
             .select(F.col("key").alias("column"), F.col("bin").cast("int"), lower.alias("lower"),
                     upper.alias("upper"), F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))

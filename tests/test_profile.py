@@ -204,3 +204,10 @@ def test_cramers_v_sparse_table(spark):
     pdf = df.toPandas()
     got = pf.cramers_v(df).first()
     assert got["v"] == pytest.approx(_cramers_v(pdf["k"], pdf["m"]), rel=1e-9)
+
+
+def test_profiles_of_values_counted_before_equal_those_of_rows(spark):
+    df = _table(spark)
+    counts = pf.value_counts(df)
+    for run in (pf.profile_columns, pf.value_frequencies, pf.histograms):
+        assert [str(r) for r in run(df, counts=counts).collect()] == [str(r) for r in run(df).collect()]
