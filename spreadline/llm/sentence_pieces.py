@@ -14,7 +14,7 @@ such steps, and it is the library's own result.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +30,8 @@ from spreadline.llm.pretokens import WordIds, word_batches
 MARK = "▁"
 #: Bytes of text, or ids, that a task works on at once; each takes some hundred bytes of memory meanwhile.
 SLICE = 1 << 17
+#: What a task does with its batches.
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class PieceModel:
@@ -59,6 +61,8 @@ class PieceModel:
             if self.merge(piece, merges) == [piece]:
                 self.parts[piece] = merges[-1] if merges else ("", "")
         self.apart: dict[tuple[str, str], bool] = {}
+        #: Each piece by its text, so that remembered pairs share one copy of it.
+        self.same = {piece: piece for piece in self.parts}
         #: By its last two characters, how long a piece may be.
         self.reach: dict[str, int] = {}
         for piece in self.parts:
@@ -96,7 +100,7 @@ class PieceModel:
         at the border could have merged before the merge just undone, they
         would have, and the pieces would never have come about.
         """
-        key, rank, parts = (a, b), self.rank, self.parts
+        key, rank, parts = (self.same.get(a, a), self.same.get(b, b)), self.rank, self.parts
         limit, ties = float("inf"), True
         while True:
             crossing = rank.get(a + b)
@@ -210,15 +214,7 @@ def _model(model: bytes) -> tuple[PieceModel, WordIds]:
     return pieces, WordIds(pieces.encode_words)
 
 
-def encode_pieces(documents: DataFrame, model: bytes, text_column: str = "text", pieces_column: str = "piece_ids") -> DataFrame:
-    """Add the SentencePiece ids of a text as an array column, equal to the library's.
-
-    ``model`` is the content of a .model file. No begin or end ids are added.
-    Null and empty texts have no ids. All columns and repeated rows stay; an
-    earlier column named like the new one is replaced.
-    """
-    documents = documents.drop(pieces_column)
-
+def _encoder(model: bytes, text_column: str, pieces_column: str) -> Step:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, words = _model(model)
         for batch in batches:
@@ -230,13 +226,10 @@ def encode_pieces(documents: DataFrame, model: bytes, text_column: str = "text",
                     row = pa.ListArray.from_arrays(pa.array(done[at].astype(np.int32)), pa.array(ids.astype(np.int32)))
                     yield pa.RecordBatch.from_arrays([*batch.slice(first + a, b - a).columns, row], [*batch.schema.names, pieces_column])
 
-    return documents.mapInArrow(encoded, StructType([*documents.schema, StructField(pieces_column, ArrayType(IntegerType()))]))
-
+    return encoded
 
-def decode_pieces(documents: DataFrame, model: bytes, pieces_column: str = "piece_ids", text_column: str = "decoded") -> DataFrame:
-    """Add the text of SentencePiece ids. Null and empty arrays give an empty text; an earlier column of the name is replaced."""
-    documents = documents.drop(text_column)
 
+def _decoder(model: bytes, pieces_column: str, text_column: str) -> Step:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _piece_texts(model)
         for batch in batches:
@@ -247,7 +240,36 @@ def decode_pieces(documents: DataFrame, model: bytes, pieces_column: str = "piec
                 texts = pieces.decode(column.slice(first, end - first).flatten().to_numpy(), at)
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, pa.array(texts, pa.string())], [*batch.schema.names, text_column])
 
-    return documents.mapInArrow(decoded, StructType([*documents.schema, StructField(text_column, StringType())]))
+    return decoded
+
+
+def encode_pieces(documents: DataFrame, model: bytes, text_column: str = "text", pieces_column: str = "piece_ids") -> DataFrame:
+    """Add the SentencePiece ids of a text as an array column, equal to the library's.
+
+    ``model`` is the content of a .model file. No begin or end ids are added.
+    Null and empty texts have no ids. All columns and repeated rows stay; an
+    earlier column named like the new one is replaced.
+    """
+    documents = documents.drop(pieces_column)
+    return documents.mapInArrow(_encoder(model, text_column, pieces_column), StructType([*documents.schema, StructField(pieces_column, ArrayType(IntegerType()))]))
+
+
+def decode_pieces(documents: DataFrame, model: bytes, pieces_column: str = "piece_ids", text_column: str = "decoded") -> DataFrame:
+    """Add the text of SentencePiece ids. Null and empty arrays give an empty text; an earlier column of the name is replaced."""
+    documents = documents.drop(text_column)
+    return documents.mapInArrow(_decoder(model, pieces_column, text_column), StructType([*documents.schema, StructField(text_column, StringType())]))
+
+
+def with_pieces_and_back(documents: DataFrame, model: bytes, text_column: str = "text", pieces_column: str = "piece_ids",
+                         decoded_column: str = "decoded") -> DataFrame:
+    """What ``encode_pieces`` and then ``decode_pieces`` add, in one pass.
+
+    A task then needs one Python process instead of two that each keep a model and its known words.
+    """
+    documents = documents.drop(pieces_column, decoded_column)
+    encoded, decoded = _encoder(model, text_column, pieces_column), _decoder(model, pieces_column, decoded_column)
+    return documents.mapInArrow(lambda batches: decoded(encoded(batches)), StructType(
+        [*documents.schema, StructField(pieces_column, ArrayType(IntegerType())), StructField(decoded_column, StringType())]))
 
 
 def encode_and_decode(documents: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -257,5 +279,5 @@ def encode_and_decode(documents: DataFrame, model: bytes, id_column: str = "doc_
     itself isn't restored, because its mark comes back as a blank.
     """
     texts = documents.select(F.col(id_column), F.coalesce(text_column, F.lit("")).alias("text"))
-    done = decode_pieces(encode_pieces(texts, model), model)
+    done = with_pieces_and_back(texts, model)
     return done.select(id_column, F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.col("text")).alias("restored"))

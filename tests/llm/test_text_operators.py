@@ -20,7 +20,7 @@ from spreadline.llm import quality, shingle_join, vectors
 from spreadline.llm.jobs import texts_without_repeated_lines
 from spreadline.llm.line_dedup import remove_repeated_lines, within_edits
 from spreadline.llm.quality import score_quality
-from spreadline.llm.sentence_pieces import PieceModel, encode_and_decode
+from spreadline.llm.sentence_pieces import PieceModel, decode_pieces, encode_and_decode, encode_pieces, with_pieces_and_back
 from spreadline.llm.sharding import assign_shards, write_shards
 from spreadline.llm.shingle_join import near_duplicate_texts
 from spreadline.llm.token_counts import count_tokens
@@ -363,3 +363,11 @@ def test_texts_that_share_only_phrases_are_not_compared_whole(spark, monkeypatch
     got = near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("component_id != doc_id").collect()
     assert [(r.doc_id, r.component_id) for r in got] == [(2000, 7)]
     assert {r.id for r in compared[0].select("id").collect()} == {7, 2000}
+
+
+def test_encoding_and_decoding_takes_one_python_step(texts):
+    frame, model = texts[0], tokenizer_path("piece_bpe_32k.model").read_bytes()
+    got = with_pieces_and_back(frame, model)
+    assert got._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    apart = decode_pieces(encode_pieces(frame, model), model)
+    assert got.schema == apart.schema and sorted(got.collect(), key=lambda r: r.doc_id) == sorted(apart.collect(), key=lambda r: r.doc_id)
